@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import shutil
 import tempfile
 import uuid
 
@@ -60,3 +62,26 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unique folder name under the checkpoint root for one job's output."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (the ``--py-files`` way).
+
+    Jobs that run Python functions on executors (grouped pandas functions,
+    stateful stream operators) reference this package's code; the package is
+    zipped once per application and added with ``addPyFile``, which Spark
+    copies to every executor.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="learnlake-pyfiles-")
+    archive = shutil.make_archive(os.path.join(staging, "learnlake"), "zip",
+                                  root_dir=os.path.dirname(package_dir),
+                                  base_dir=os.path.basename(package_dir))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
