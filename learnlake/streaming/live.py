@@ -27,8 +27,7 @@ def write_changelog(updates: DataFrame, changelog: str, checkpoint: str,
                     name: str, available_now: bool = True) -> StreamingQuery:
     """Write each micro-batch's changed groups to ``<changelog>/batch_id=<n>``."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .parquet(f"{changelog.rstrip('/')}/batch_id={batch_id}"))
+        batch.write.mode("overwrite").parquet(f"{changelog.rstrip('/')}/batch_id={batch_id}")
 
     writer = (updates.writeStream.outputMode("update").foreachBatch(sink)
               .option("checkpointLocation", checkpoint).queryName(name))
