@@ -65,7 +65,9 @@ def assign_sessions(events: DataFrame, keys: list[str], ts: str = "timestamp",
     is_first = F.col("_prev_ts").isNull()
     starts = F.when(is_first, F.col("_first_starts")).otherwise(inner_start)
     joined = joined.withColumn("_starts", starts)
-    running = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # A range frame includes every row tied on the order key, so the running
+    # maximum cannot depend on how ties happen to be ordered.
+    running = local.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     joined = joined.withColumn("session_start", F.coalesce(
         F.max(F.when(F.col("_starts"), F.col(ts))).over(running), F.col("_carried")))
     drop = ["_bucket", "_prev_ts", "_starts", *carried_cols]
