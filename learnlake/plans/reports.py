@@ -132,10 +132,9 @@ def learner_course_profile(spark: SparkSession, root: str) -> DataFrame:
 def consented_users(spark: SparkSession, root: str) -> DataFrame:
     """Users keeping an enrollment in a consenting course, each once."""
     p = published(spark, root)
-    tables = {"users": p.users(), "enrollments": p.enrollments()}
     kept = p.enrollments().join(consenting_courses(p.inputs.research_consent), "course_id",
                                 "left_semi")
-    return tables["users"].join(kept.select(F.col("user_uuid").alias("uuid")), "uuid",
+    return p.users().join(kept.select(F.col("user_uuid").alias("uuid")), "uuid",
                                 "left_semi")
 
 
