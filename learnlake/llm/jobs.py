@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from learnlake.llm.boilerplate import remove_widespread_lines
 from learnlake.llm.common import read_table
+from learnlake.llm.language import predict_language, train_language_model
+from learnlake.llm.line_labels import judge_documents, train_line_field
 from learnlake.llm.mixing import mix_sources
 from learnlake.llm.packing import pack_pieces
 from learnlake.llm.quality import score_quality, train_quality_model
 from learnlake.llm.simhash import near_duplicates
 from learnlake.llm.tokens import token_pieces
+from learnlake.llm.wrappers import extract_main_text
 
 
 def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
@@ -26,6 +29,27 @@ def fold(id_column: Column, folds: int) -> Column:
     return F.pmod(F.crc32(id_column.cast("string").cast("binary")), F.lit(folds))
 
 
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every web page."""
+    texts = extract_main_text(read_table(spark, root, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted language of every document; a fifth of the ids is held out of training."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text", "lang")
+    held_out = fold(F.col("doc_id"), 5) == 0
+    model = train_language_model(docs.where(~held_out))
+    return predict_language(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Word figures of every document and whether its lines are mostly content."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    field = train_line_field(docs, read_table(spark, root, "labels").select("doc_id", "quality"))
+    return judge_documents(docs, field).drop("text")
+
+
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Where each piece of each document lies in the packed training sequences."""
     pieces = token_pieces(read_table(spark, root, "documents"), tokenizer_file())
