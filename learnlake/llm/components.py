@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from learnlake.llm.common import cut_lineage
@@ -13,6 +13,12 @@ def _state(links: DataFrame) -> tuple:
     return tuple(row)
 
 
+def _pairs(frame: DataFrame, *pairs: tuple[str, str]) -> DataFrame:
+    """(node, root) for each given pair of columns of each row."""
+    both: list[Column] = [F.struct(F.col(a).alias("node"), F.col(b).alias("root")) for a, b in pairs]
+    return frame.select(F.explode(F.array(*both)).alias("pair")).select("pair.*")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Return (node, root) for every linked node: root is the smallest node reachable from it.
 
@@ -29,15 +35,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = cut_lineage(links)
     before, now = None, _state(links)
     while now != before and now[0]:
-        both = links.unionByName(links.select(F.col("root").alias("node"), F.col("node").alias("root")))
+        both = _pairs(links, ("node", "root"), ("root", "node"))
         lowest = both.groupBy("node").agg(F.least(F.min("root"), F.col("node")).alias("low"))
-        large = (both.join(lowest, "node").where("root > node")
-                 .select(F.col("root").alias("node"), F.col("low").alias("root")).distinct())
+        large = _pairs(both.join(lowest, "node").where("root > node"), ("root", "low")).distinct()
         lowest = large.groupBy("node").agg(F.min("root").alias("low"))
         small = large.join(lowest, "node")
-        links = cut_lineage(
-            small.select("node", F.col("low").alias("root"))
-            .unionByName(small.select(F.col("root").alias("node"), F.col("low").alias("root")))
-            .where("node != root").distinct())
+        links = cut_lineage(_pairs(small, ("node", "low"), ("root", "low")).where("node != root").distinct())
         before, now = now, _state(links)
-    return links.unionByName(links.select(F.col("root").alias("node"), "root").distinct())
+    return _pairs(links, ("node", "root"), ("root", "root")).distinct()

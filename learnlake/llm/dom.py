@@ -157,7 +157,7 @@ def main_element(root: Node) -> tuple[Node, bool]:
 
 
 def blocks(node: Node, left_out: set[int], named: bool) -> list[str]:
-    """Texts of the blocks in page order, white space folded; ``left_out`` has ids of nodes to skip.
+    """Texts of the blocks in page order, white space folded; ``left_out`` has ids of blocks to skip.
 
     Where the page doesn't name its main part, blocks that are mostly links are menus.
     """
@@ -171,7 +171,7 @@ def blocks(node: Node, left_out: set[int], named: bool) -> list[str]:
 
     def walk(node: Node) -> None:
         for child in node.children:
-            if id(child) in left_out or child.side:
+            if child.side or child.tag in BLOCKS and id(child) in left_out:
                 if child.tag in BLOCKS:
                     flush()
                 continue
