@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -12,9 +13,15 @@ from pyspark.sql import functions as F
 from learnlake.llm.common import column, with_python
 
 ID_BYTES = 4
-# Words as written, and words without case and final punctuation, that each Python worker remembers.
-CACHED_WORDS = 100_000
-CACHED_STEMS = 1_000_000
+# Words as written, and words without case and final punctuation, that each Python worker
+# remembers. The first ones that it meets stay, as these are the frequent ones.
+CACHED_WORDS = 120_000
+CACHED_STEMS = 350_000
+
+# Byte-level tokenizers write each byte as a visible character: printable Latin-1 ones stand
+# for themselves, the others for the characters from U+0100 on, in order.
+_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_SIGNS = {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 
 _ENCODERS: dict[int, WordEncoder] = {}
 
@@ -22,15 +29,16 @@ _ENCODERS: dict[int, WordEncoder] = {}
 class WordEncoder:
     """Encodes texts word by word and remembers the ids of words.
 
-    It serves tokenizers that drop white space and letter case before merging, and
-    that keep punctuation apart from letters and digits; no token then spans two
-    words, and a word's ids don't depend on the full stop or comma behind it. Ids are
-    little-endian unsigned 32-bit numbers.
+    It serves byte-level tokenizers that drop white space and letter case before
+    merging, and that keep punctuation apart from letters and digits; no token then
+    spans two words, and a word's ids don't depend on the full stop or comma behind
+    it. Ids are little-endian unsigned 32-bit numbers.
     """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
+        self.merges = self.tokenizer.model.tokenize
         self.known: dict[bytes, bytes] = {}
         self.stems: dict[str, bytes] = {}
 
@@ -38,10 +46,14 @@ class WordEncoder:
         """Ids of a word or of a part that the tokenizer keeps apart, remembered."""
         encoded = self.stems.get(part)
         if encoded is None:
-            if len(self.stems) >= CACHED_STEMS:
-                self.stems.clear()
-            encoded = self.stems[part] = np.array(
-                self.tokenizer.encode(part, add_special_tokens=False).ids, dtype="<u4").tobytes()
+            if part.isalpha() and part.islower() and is_normalized("NFC", part):
+                # Nothing is left to normalise or split, so only the merges are needed.
+                found = [token.id for token in self.merges(part.encode("utf-8").decode("latin-1").translate(BYTE_SIGNS))]
+            else:
+                found = self.tokenizer.encode(part, add_special_tokens=False).ids
+            encoded = np.array(found, dtype="<u4").tobytes()
+            if len(self.stems) < CACHED_STEMS:
+                self.stems[part] = encoded
         return encoded
 
     def learn(self, word: bytes) -> bytes:
@@ -50,13 +62,13 @@ class WordEncoder:
         stem = part.rstrip(".,")
         if stem and stem[-1].isalnum():
             tail = part[len(stem):]
-            encoded = self.ids(stem.lower() if stem.isascii() and stem.isalpha() else stem)
+            # A capital sigma is lower-cased by its place in the word; leave that to the tokenizer.
+            encoded = self.ids(stem.lower() if stem.isalpha() and "\u03a3" not in stem else stem)
             encoded += self.ids(tail) if tail else b""
         else:
             encoded = self.ids(part)
-        if len(self.known) >= CACHED_WORDS:
-            self.known.clear()
-        self.known[word] = encoded
+        if len(self.known) < CACHED_WORDS:
+            self.known[word] = encoded
         return encoded
 
     def encode(self, text: str) -> bytes:
