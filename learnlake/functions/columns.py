@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 # optionally wrapped in braces or preceded by "urn:uuid:".
 _HEX32 = "[0-9a-fA-F]{32}"
 _GROUPED = "[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}"
-UUID_PATTERN = rf"^(urn:uuid:)?(\{{({_HEX32}|{_GROUPED})\}}|{_HEX32}|{_GROUPED})$"
+UUID_PATTERN = rf"^(urn:uuid:)?(\{{({_HEX32}|{_GROUPED})\}}|{_HEX32}|{_GROUPED})\z"
 
 # Text Python's float() accepts as a number, NaN and infinities included.
 NUMBER_PATTERN = r"^[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:nan|inf|infinity))$"

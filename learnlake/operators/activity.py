@@ -181,7 +181,7 @@ def event_arrival_audit(raw_events: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for kind, df in raw_events.items():
         body = F.struct(*[F.col(c) for c in df.columns if c != "dump_file"])
-        dump_date = F.to_date(F.regexp_extract(F.col("dump_file"),
+        dump_date = F.try_to_date(F.regexp_extract(F.col("dump_file"),
                                                r"(\d{4}-\d{2}-\d{2})[^/]*$", 1), "yyyy-MM-dd")
         late = utc_day("timestamp") < F.date_sub(dump_date, 1)
         parts.append(df.groupBy("dump_file").agg(
@@ -230,3 +230,22 @@ def inactive_students(loads: DataFrame, enrollments: DataFrame, idle_days: int =
     return idle.select("course_id", "user_uuid", "last_ms",
                        F.floor((F.col("_end") - F.col("last_ms")) / F.lit(MS_PER_DAY))
                        .cast("bigint").alias("days_idle"))
+
+
+def course_content_engagement(outline: DataFrame, loads: DataFrame, submissions: DataFrame,
+                              attempts: DataFrame) -> DataFrame:
+    """Pages, events by kind and learners per section and activity of the course outline.
+
+    Activities without any event are listed too. Events are counted per page and
+    learner before they meet the outline, so a busy page moves few rows.
+    """
+    kinds = {"loads": loads, "submissions": submissions, "attempts": attempts}
+    events = reduce(DataFrame.unionByName, [
+        df.select("content_id", "user_uuid", F.lit(kind).alias("kind")) for kind, df in kinds.items()])
+    counts = (events.where(F.col("content_id").isNotNull()).groupBy("content_id", "user_uuid")
+              .agg(*[F.count_if(F.col("kind") == kind).alias(kind) for kind in kinds]))
+    pages = outline.select("section", "activity_name", "content_id").distinct()
+    return (pages.join(counts, "content_id", "left").groupBy("section", "activity_name")
+            .agg(F.count_distinct("content_id").alias("pages"),
+                 *[F.coalesce(F.sum(kind), F.lit(0)).cast("bigint").alias(kind) for kind in kinds],
+                 F.count_distinct("user_uuid").alias("learners")))

@@ -7,15 +7,13 @@ quantiles, both combined partially on every task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from learnlake.operators.assessment import attempt_seconds
 
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
-# Below this estimate a page's learners are counted exactly.
-EXACT_BELOW = 1000
+# Binary logarithm of the hashes that a distinct-count sketch keeps.
+SKETCH_LOG_SIZE = 14
 # Quantile summary accuracy: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 
@@ -23,18 +21,12 @@ QUANTILE_ACCURACY = 10_000
 def approx_learners_per_page(loads: DataFrame) -> DataFrame:
     """Estimated distinct learners per page.
 
-    Pages whose sketch estimate is below ``EXACT_BELOW`` are recounted exactly
-    from their distinct (page, learner) pairs, which are few by construction;
-    larger pages keep the sketch estimate (about 1% error).
+    A theta sketch counts up to 2**SKETCH_LOG_SIZE learners of a page exactly and
+    more with a standard error below 1%.
     """
-    estimates = (loads.groupBy("content_id")
-                 .agg(F.approx_count_distinct("user_uuid", DISTINCT_RSD).alias("_est")))
-    small = estimates.where(F.col("_est") < EXACT_BELOW).select("content_id")
-    exact = (loads.select("content_id", "user_uuid").join(small, "content_id", "left_semi")
-             .groupBy("content_id").agg(F.count_distinct("user_uuid").alias("_exact")))
-    return (estimates.join(exact, "content_id", "left")
-            .select("content_id", F.coalesce("_exact", "_est").cast("bigint")
-                    .alias("learners_est")))
+    return loads.groupBy("content_id").agg(
+        F.theta_sketch_estimate(F.theta_sketch_agg("user_uuid", SKETCH_LOG_SIZE))
+        .cast("bigint").alias("learners_est"))
 
 
 def approx_duration_quantiles(attempts: DataFrame) -> DataFrame:
@@ -51,14 +43,12 @@ def approx_top_pages(loads: DataFrame, top: int = 20, heavy_share: float = 0.01)
 
     Page counts are combined partially on each task (one small row per page
     per task), so the shuffle carries at most pages x tasks rows and the
-    counts are exact, which meets any error bound on the estimate. The ranking
-    window then runs over one row per page.
+    counts are exact, which meets any error bound on the estimate. The top comes
+    from a sorted limit, the heavy pages from a comparison with the total.
     """
     counts = loads.groupBy("content_id").agg(F.count(F.lit(1)).alias("loads_est"))
-    every_page = Window.partitionBy()
-    order = Window.orderBy(F.desc("loads_est"), "content_id")
-    return (counts.withColumn("_total", F.sum("loads_est").over(every_page))
-            .withColumn("_rank", F.row_number().over(order))
-            .where((F.col("_rank") <= top)
-                   | (F.col("loads_est") >= F.col("_total") * F.lit(heavy_share)))
-            .select("content_id", "loads_est"))
+    leading = counts.orderBy(F.desc("loads_est"), "content_id").limit(top)
+    total = counts.agg(F.sum("loads_est").alias("_total"))
+    heavy = (counts.join(F.broadcast(total), F.col("loads_est") >= F.col("_total") * F.lit(heavy_share))
+             .drop("_total"))
+    return leading.unionByName(heavy).distinct()

@@ -91,9 +91,18 @@ def attempt_percentile_rank(attempts: DataFrame) -> DataFrame:
     best = (attempts.where(F.col("grade_percentage").isNotNull())
             .groupBy("course_id", "assessment_id", "user_uuid")
             .agg(F.max("grade_percentage").alias("best_pct")))
-    group = Window.partitionBy("course_id", "assessment_id").orderBy(F.desc("best_pct"))
-    return (best.withColumn("rank", F.rank().over(group).cast("bigint"))
-            .withColumn("percent_rank", F.percent_rank().over(group)))
+    # Learners are counted per distinct score, so that no task ranks a whole large course.
+    group = ["course_id", "assessment_id"]
+    scores = best.groupBy(*group, "best_pct").agg(F.count(F.lit(1)).alias("_tied"))
+    better = (Window.partitionBy(*group).orderBy(F.desc("best_pct"))
+              .rowsBetween(Window.unboundedPreceding, -1))
+    ranks = (scores.withColumn("_better", F.coalesce(F.sum("_tied").over(better), F.lit(0)))
+             .withColumn("_others", F.sum("_tied").over(Window.partitionBy(*group)) - 1))
+    keys = [*group, "best_pct"]
+    ranks = ranks.select(*[F.col(c).alias(f"_{c}") for c in keys], "_better", "_others")
+    return best.join(ranks, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in keys]).select(
+        *best.columns, (F.col("_better") + 1).cast("bigint").alias("rank"),
+        F.coalesce(F.try_divide("_better", "_others"), F.lit(0.0)).alias("percent_rank"))
 
 
 def choice_frequencies(responses: DataFrame, choices: DataFrame) -> DataFrame:
@@ -118,11 +127,16 @@ def top_distractors(frequencies: DataFrame, top: int = 3) -> DataFrame:
 
 
 def question_credit(responses: DataFrame, choices: DataFrame) -> DataFrame:
-    """Credit per (attempt_id, question_id): sum of the selected choices' grades, capped at 1."""
+    """Credit per (attempt_id, question_id): sum of the selected choices' grades, capped at 1.
+
+    Choices without a grade add nothing; the credit is null when none has a grade.
+    """
     grades = choices.select(F.col("id").alias("answer_id"), "grade")
     return (responses.join(grades, "answer_id")
             .groupBy("attempt_id", "question_id")
-            .agg(F.least(F.sum("grade"), F.lit(1.0)).alias("credit")))
+            .agg(F.sum("grade").alias("_sum"))
+            .select("attempt_id", "question_id",
+                    F.when(F.col("_sum") > 1, F.lit(1.0)).otherwise(F.col("_sum")).alias("credit")))
 
 
 def question_difficulty(credit: DataFrame) -> DataFrame:
@@ -142,7 +156,55 @@ def item_discrimination(credit: DataFrame, attempts: DataFrame) -> DataFrame:
              .select("question_id", F.when(F.col("credit") >= 1, 1.0).otherwise(0.0).alias("full"),
                      "grade_percentage"))
     stats = pairs.groupBy("question_id").agg(
-        F.count(F.lit(1)).alias("pairs"), F.corr("full", "grade_percentage").alias("_r"),
+        F.count(F.lit(1)).alias("pairs"), F.covar_pop("full", "grade_percentage").alias("_cov"),
         F.var_pop("full").alias("_vf"), F.var_pop("grade_percentage").alias("_vp"))
     defined = (F.col("pairs") >= 3) & (F.col("_vf") > 0) & (F.col("_vp") > 0)
-    return stats.select("question_id", "pairs", F.when(defined, F.col("_r")).alias("r"))
+    r = F.try_divide("_cov", F.sqrt(F.col("_vf") * F.col("_vp")))
+    return stats.select("question_id", "pairs", F.when(defined, r).alias("r"))
+
+
+def quiz_reliability(attempts: DataFrame, responses: DataFrame, choices: DataFrame) -> DataFrame:
+    """Cronbach's alpha per assessment over all attempts with a response.
+
+    An unanswered question counts as no credit, so each question's variance follows
+    from the sums over its answered attempts and the number of all attempts.
+    """
+    credit = (question_credit(responses, choices)
+              .join(attempts.select(F.col("id").alias("attempt_id"), "assessment_id"), "attempt_id")
+              .withColumn("credit", F.coalesce("credit", F.lit(0.0))))
+    totals = (credit.groupBy("assessment_id", "attempt_id").agg(F.sum("credit").alias("total"))
+              .groupBy("assessment_id").agg(F.count(F.lit(1)).alias("attempts"),
+                                            F.var_samp("total").alias("_total_var"),
+                                            (F.max("total") - F.min("total")).alias("_spread")))
+    n = F.col("attempts")
+    squares = F.col("_sq") - F.col("_sum") * F.col("_sum") / n
+    items = (credit.groupBy("assessment_id", "question_id")
+             .agg(F.sum("credit").alias("_sum"), F.sum(F.col("credit") * F.col("credit")).alias("_sq"))
+             .join(totals, "assessment_id").groupBy("assessment_id")
+             .agg(F.count(F.lit(1)).alias("items"),
+                  F.sum(F.try_divide(squares, n - 1)).alias("_item_vars")))
+    k = F.col("items")
+    alpha = F.try_divide(k, k - 1) * (1 - F.try_divide("_item_vars", "_total_var"))
+    defined = (k >= 2) & (n >= 2) & (F.col("_spread") > 1e-12)
+    return totals.join(items, "assessment_id").select(
+        "assessment_id", "attempts", "items", F.when(defined, alpha).alias("alpha"))
+
+
+def grade_distribution(grades: DataFrame, assessments: DataFrame, width: int = 10) -> DataFrame:
+    """Grades per course, assessment and bin of ``width`` points, with their share.
+
+    Bins from 0 to 100 are always listed, empty ones too; a grade of exactly 100
+    belongs to the last of them. Grades outside have bins of their own.
+    """
+    keys = ["course_id", "assessment_id"]
+    grade = F.col("grade_percentage")
+    bin_start = F.when(grade == 100, 100 - width).otherwise(F.floor(grade / width) * width)
+    counts = grades.groupBy(*keys, bin_start.cast("bigint").alias("bin_start")).agg(
+        F.count(F.lit(1)).alias("grades"))
+    listed = counts.select(*keys).distinct().select(
+        *keys, F.explode(F.array(*[F.lit(b).cast("bigint") for b in range(0, 100, width)])).alias("bin_start"),
+        F.lit(0).cast("bigint").alias("grades"))
+    bins = counts.unionByName(listed).groupBy(*keys, "bin_start").agg(F.sum("grades").alias("grades"))
+    return (bins.withColumn("share", F.col("grades") / F.sum("grades").over(Window.partitionBy(*keys)))
+            .join(assessments.select(F.col("id").alias("assessment_id"), "name"), "assessment_id")
+            .select(*keys, "name", "bin_start", "grades", "share"))

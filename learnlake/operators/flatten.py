@@ -14,7 +14,7 @@ explode is ordinary rows that later stages shuffle by their own keys.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from learnlake.functions.columns import generated_uuid
@@ -157,3 +157,26 @@ def users(rosters: DataFrame, uuid_namespace: str) -> DataFrame:
         .otherwise(raw_uuid).alias("uuid"),
         F.col("u.first_name").alias("first_name"), F.col("u.last_name").alias("last_name"),
         "email", "_ord")
+
+
+def gradebook_revisions(exports: DataFrame) -> DataFrame:
+    """Grades that each re-sent gradebook adds to or drops from the file before it.
+
+    ``exports`` are all gradebook files with ``course_id``; a course's files follow
+    each other by path. Entries are compared as distinct (user, item, text).
+    """
+    order = Window.partitionBy("course_id").orderBy("source_path")
+    followed = (exports.select("course_id", "source_path")
+                .withColumn("next_path", F.lead("source_path").over(order))
+                .withColumn("resent", F.lag("source_path").over(order).isNotNull())
+                .select(F.col("source_path").alias("file"), "next_path", "resent"))
+    entry = ["course_id", "user_id", "assessment_name", "grade_text"]
+    entries = (grade_items(exports).where(F.col("assessment_name").isNotNull())
+               .select(*entry, F.col("_ord.source_path").alias("file")).distinct().join(followed, "file"))
+    sides = F.array(F.struct(F.when(F.col("resent"), F.col("file")).alias("source_path"), F.lit("added").alias("change")),
+                    F.struct(F.col("next_path").alias("source_path"), F.lit("removed").alias("change")))
+    return (entries.select(*entry, F.explode(sides).alias("side")).where(F.col("side.source_path").isNotNull())
+            .groupBy("course_id", F.col("side.source_path").alias("source_path"), *entry[1:])
+            .agg(F.count(F.lit(1)).alias("_files"), F.max("side.change").alias("change"))
+            .where(F.col("_files") == 1)
+            .select("course_id", "source_path", *entry[1:], "change"))

@@ -73,7 +73,7 @@ def assign_sessions(events: DataFrame, keys: list[str], ts: str = "timestamp",
     drop = ["_bucket", "_prev_ts", "_starts", *carried_cols]
     if item:
         joined = joined.withColumn("prev_item", F.when(
-            ~F.col("_starts"), F.coalesce("_prev_item", "_before_item")))
+            ~F.col("_starts"), F.when(is_first, F.col("_before_item")).otherwise(F.col("_prev_item"))))
         drop.append("_prev_item")
     return joined.drop(*drop)
 

@@ -13,7 +13,7 @@ from learnlake.operators import flatten, quality
 from learnlake.operators.consent import consenting_courses as consenting
 from learnlake.operators.tables import PublishedTables
 from learnlake.sources.catalogs import CATALOG_COLUMNS
-from learnlake.sources.exports import current_exports
+from learnlake.sources.exports import current_exports, with_course_id
 from learnlake.sources.inputs import load_inputs
 
 
@@ -29,9 +29,9 @@ def scan_gradebooks(spark: SparkSession, root: str) -> DataFrame:
     docs = current_exports(load_inputs(spark, root).gradebook_exports)
     summaries = F.aggregate(
         F.map_values(F.col("attempts")), F.lit(0).cast("bigint"),
-        lambda acc, quizzes: acc + F.aggregate(
+        lambda acc, quizzes: acc + F.coalesce(F.aggregate(
             F.map_values(quizzes), F.lit(0).cast("bigint"),
-            lambda a, q: a + F.coalesce(F.size(q.getField("summaries")), F.lit(0))))
+            lambda a, q: a + F.coalesce(F.size(q.getField("summaries")), F.lit(0))), F.lit(0)))
     return docs.select(
         "course_id", "source_path",
         F.coalesce(F.size("usergrades"), F.lit(0)).cast("bigint").alias("n_users"),
@@ -39,6 +39,12 @@ def scan_gradebooks(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce(summaries, F.lit(0)).cast("bigint").alias("n_attempts"))
 
 
+def gradebook_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Grades that re-sent gradebook exports add or drop."""
+    exports = with_course_id(load_inputs(spark, root).gradebook_exports)
+    return flatten.gradebook_revisions(exports.where(F.col("course_id").isNotNull()))
+
+
 def scan_rosters(spark: SparkSession, root: str) -> DataFrame:
     """Current roster per course: entries, entries without a UUID and the first entry's id."""
     docs = current_exports(load_inputs(spark, root).roster_exports)

@@ -234,6 +234,26 @@ def item_discrimination(spark: SparkSession, root: str) -> DataFrame:
     return assessment.item_discrimination(credit, p.quiz_attempts())
 
 
+def quiz_reliability(spark: SparkSession, root: str) -> DataFrame:
+    """Cronbach's alpha per assessment."""
+    p = published(spark, root)
+    return assessment.quiz_reliability(p.quiz_attempts(), p.quiz_attempt_multichoice_responses(),
+                                       p.quiz_multichoice_answers())
+
+
+def grade_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Histogram of grades per course and assessment."""
+    p = published(spark, root)
+    return assessment.grade_distribution(p.grades(), p.assessments())
+
+
+def course_content_engagement(spark: SparkSession, root: str) -> DataFrame:
+    """Activity per section and activity of the course outline."""
+    p = published(spark, root)
+    return activity.course_content_engagement(p.course_contents(), p.content_loads(),
+                                              p.ib_input_submissions(), p.ib_pset_problem_attempts())
+
+
 # ----- approximate summaries ------------------------------------------------------------
 
 def approx_learners_per_page(spark: SparkSession, root: str) -> DataFrame:

@@ -41,9 +41,8 @@ def read_event_dumps(spark: SparkSession, kind: str, path: str,
     """Raw dump files of one kind.
 
     ``wrapped`` dumps hold one JSON object whose ``data`` array lists the
-    events; each such file is one document read by one task, and its events are
-    spread over the shuffle partitions afterwards. Otherwise files are JSON
-    Lines and split freely. ``dump_file`` is the file the event arrived in.
+    events; each such file is one document read by one task. Otherwise files are
+    JSON Lines and split freely. ``dump_file`` is the file the event arrived in.
     """
     fields = EVENT_FIELDS[kind]
     reader = spark.read.option("recursiveFileLookup", True)
@@ -52,7 +51,6 @@ def read_event_dumps(spark: SparkSession, kind: str, path: str,
                 .option("multiLine", True).json(path))
         events = docs.select(F.col("_metadata.file_path").alias("dump_file"),
                              F.inline("data"))
-        events = events.repartition()
     else:
         events = (reader.schema(fields).json(path)
                   .withColumn("dump_file", F.col("_metadata.file_path")))
