@@ -9,6 +9,8 @@ from learnlake.session import checkpoint_root, ship_package
 
 # Words are separated by the six ASCII white-space characters only.
 WORD = r"[^\x20\x09-\x0D]+"
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+TEXTS_PER_BATCH = 512
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -33,8 +35,15 @@ def cut_lineage(frame: DataFrame) -> DataFrame:
 
 
 def with_python(frame: DataFrame) -> DataFrame:
-    """Make this package importable for the Python functions applied to ``frame``."""
-    ship_package(frame.sparkSession)
+    """Prepare the session for the Python functions applied to ``frame``.
+
+    Workers get this package, and at most ``TEXTS_PER_BATCH`` rows at a time: the
+    session's larger default would hold gigabytes of long documents at once.
+    """
+    spark = frame.sparkSession
+    ship_package(spark)
+    if int(spark.conf.get(BATCH_SETTING)) > TEXTS_PER_BATCH:
+        spark.conf.set(BATCH_SETTING, str(TEXTS_PER_BATCH))
     return frame
 
 

@@ -15,8 +15,8 @@ from learnlake.llm.common import column, with_python
 ID_BYTES = 4
 # Words as written, and words without case and final punctuation, that each Python worker
 # remembers. The first ones that it meets stay, as these are the frequent ones.
-CACHED_WORDS = 120_000
-CACHED_STEMS = 350_000
+CACHED_WORDS = 100_000
+CACHED_STEMS = 300_000
 
 # Byte-level tokenizers write each byte as a visible character: printable Latin-1 ones stand
 # for themselves, the others for the characters from U+0100 on, in order.
