@@ -155,9 +155,13 @@ def attempts_to_first_correct(attempts: DataFrame) -> DataFrame:
 
 
 def normalized_response(response):
-    """Trimmed, white space collapsed to one space, lower-cased (with German sharp s folded)."""
+    """Trimmed, white space collapsed to one space, case folded.
+
+    Upper-casing first joins letters with several small forms, such as the sharp s
+    and double s, or the two small sigmas.
+    """
     collapsed = F.btrim(F.regexp_replace(response, r"(?U)\s+", " "), F.lit(" "))
-    return F.replace(F.lower(collapsed), F.lit("ß"), F.lit("ss"))
+    return F.translate(F.lower(F.upper(collapsed)), "ς", "σ")
 
 
 def shared_input_responses(submissions: DataFrame, min_learners: int = 3) -> DataFrame:

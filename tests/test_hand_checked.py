@@ -134,3 +134,9 @@ def test_files_are_read_by_header_and_wrapper(spark, scratch):
         file.write('{"data": [{"user_uuid": "u", "timestamp": 5}, {"user_uuid": "v", "timestamp": 6}]}')
     events = read_event_dumps(spark, "content_loaded", f"{scratch}/2025-01-01.json")
     assert sorted(r["user_uuid"] for r in events.collect()) == ["u", "v"]
+
+
+def test_responses_fold_case(spark):
+    rows = spark.createDataFrame([(" STRASSE  1 ",), ("Straße 1",), ("ΟΔΟΣ",), ("οδος",), ("οδοσ",)], "t string")
+    found = [r[0] for r in rows.select(activity.normalized_response(F.col("t"))).collect()]
+    assert found == ["strasse 1", "strasse 1", "οδοσ", "οδοσ", "οδοσ"]
