@@ -157,11 +157,12 @@ def attempts_to_first_correct(attempts: DataFrame) -> DataFrame:
 def normalized_response(response):
     """Trimmed, white space collapsed to one space, case folded.
 
-    Upper-casing first joins letters with several small forms, such as the sharp s
-    and double s, or the two small sigmas.
+    Upper-casing first joins letters with several small forms, such as the two small
+    sigmas; the sharp s has to be written out.
     """
     collapsed = F.btrim(F.regexp_replace(response, r"(?U)\s+", " "), F.lit(" "))
-    return F.translate(F.lower(F.upper(collapsed)), "ς", "σ")
+    folded = F.translate(F.lower(F.upper(collapsed)), "ς", "σ")
+    return F.replace(folded, F.lit("ß"), F.lit("ss"))
 
 
 def shared_input_responses(submissions: DataFrame, min_learners: int = 3) -> DataFrame:
