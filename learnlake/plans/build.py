@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from learnlake.operators import flatten, quality
 from learnlake.operators.consent import consenting_courses as consenting
+from learnlake.operators.containers import missing_containers
 from learnlake.operators.tables import PublishedTables
 from learnlake.sources.catalogs import CATALOG_COLUMNS
 from learnlake.sources.exports import current_exports, with_course_id
@@ -173,6 +174,12 @@ def check_closed_schema(spark: SparkSession, root: str) -> DataFrame:
         "answer_choices": (inputs.answer_choices, allowed["answer_choices"])})
 
 
+def check_export_containers(spark: SparkSession, root: str) -> DataFrame:
+    """Course exports that lack a list or map the compile needs."""
+    p = published(spark, root)
+    return missing_containers(p.gradebooks, p.rosters)
+
+
 def identity_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """E-mails under several ids and ids under several spellings of one e-mail."""
     entries = flatten.roster_entries(published(spark, root).rosters)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from learnlake.operators import activity, approx, assessment, learners
+from learnlake.operators import activity, approx, assessment, learners, practice
 from learnlake.operators.consent import apply_consent, consenting_courses
 from learnlake.plans.build import published
 
@@ -269,3 +269,33 @@ def approx_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def approx_top_pages(spark: SparkSession, root: str) -> DataFrame:
     """The most loaded pages."""
     return approx.approx_top_pages(published(spark, root).content_loads())
+
+
+# ----- practice and success ----------------------------------------------------------------
+
+def learner_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """All dated events, quiz attempts and grades of each learner on one time axis."""
+    p = published(spark, root)
+    return practice.learner_timeline({name: p.table(name) for name in (
+        "assessments", "grades", "quiz_attempts", "content_loads", "ib_input_submissions",
+        "ib_pset_problem_attempts")})
+
+
+def variant_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """First-try success on each content variant against the page's other variants."""
+    p = published(spark, root)
+    return practice.variant_comparison(p.content_loads(), p.ib_pset_problem_attempts())
+
+
+def practice_before_quiz(spark: SparkSession, root: str) -> DataFrame:
+    """Activity in the week before each quiz attempt."""
+    p = published(spark, root)
+    return practice.practice_before_quiz(p.quiz_attempts(), p.content_loads(),
+                                         p.ib_input_submissions(), p.ib_pset_problem_attempts())
+
+
+def misconception_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of wrong choices that the same quiz attempts selected."""
+    p = published(spark, root)
+    return practice.misconception_pairs(p.quiz_attempt_multichoice_responses(), p.quiz_attempts(),
+                                        p.quiz_multichoice_answers())
