@@ -4,7 +4,7 @@ A root holds one table per input: ``gradebook_exports``, ``roster_exports``,
 the catalogs (``quiz_slots``, ``question_texts``, ``answer_choices``,
 ``ib_inputs``, ``ib_problems``, ``course_outline``, ``research_consent``) and
 the event dumps (``content_loaded``, ``input_submitted``, ``problem_attempted``).
-By default each is ``<root>/<name>.parquet``.
+By default each is ``<root>/<name>.parquet``; ``read_delivery`` opens the raw files instead.
 """
 
 from __future__ import annotations
@@ -13,9 +13,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from learnlake.sources.catalogs import read_catalog_table
-from learnlake.sources.events import read_event_table
-from learnlake.sources.exports import read_gradebook_table, read_roster_table
+from learnlake.sources.catalogs import read_catalog_csv, read_catalog_table
+from learnlake.sources.events import EVENT_KINDS, read_event_dumps, read_event_table
+from learnlake.sources.exports import (read_gradebook_files, read_gradebook_table,
+                                       read_roster_files, read_roster_table)
 
 
 @dataclass
@@ -62,3 +63,29 @@ def load_inputs(spark: SparkSession, root: str) -> RawInputs:
         research_consent=read_catalog_table(spark, "research_consent",
                                             path("research_consent")),
     )
+
+
+# File of each content catalog in a delivery.
+CATALOG_FILES = {
+    "quiz_slots": "quiz_questions.csv",
+    "question_texts": "quiz_question_contents.csv",
+    "answer_choices": "quiz_multichoice_answers.csv",
+    "ib_inputs": "ib_input_instances.csv",
+    "ib_problems": "ib_pset_problems.csv",
+    "course_outline": "course_contents.csv",
+}
+
+
+def read_delivery(spark: SparkSession, folder: str) -> RawInputs:
+    """The inputs from raw files: course exports, catalogs and event dumps.
+
+    ``lms/grades`` and ``lms/users`` hold one JSON file per course, ``content`` the
+    headed CSV catalogs, and ``events/<kind>`` JSON files whose ``data`` lists events.
+    """
+    folder = folder.rstrip("/")
+    return RawInputs(
+        gradebook_exports=read_gradebook_files(spark, f"{folder}/lms/grades"),
+        roster_exports=read_roster_files(spark, f"{folder}/lms/users"),
+        **{name: read_catalog_csv(spark, name, f"{folder}/content/{file}")
+           for name, file in CATALOG_FILES.items()},
+        **{kind: read_event_dumps(spark, kind, f"{folder}/events/{kind}") for kind in EVENT_KINDS})
