@@ -57,7 +57,8 @@ def remove_widespread_lines(docs: DataFrame, id_column: str = "doc_id", text_col
     where there is one, gets the new length. An empty table gives an empty result.
     """
     lines = _lines(docs, id_column, text_column, site_column)
-    common = widespread_lines(lines, min_sites)
+    # Stored first, so that the join below reads it by itself and can split a very common line.
+    common = cut_lineage(widespread_lines(lines, min_sites))
     surplus = (lines.join(common, "line")
                .where(~F.struct("id", "text_hash", "position").eqNullSafe(F.col("first")))
                .groupBy(F.col("id").alias("cut_id"), F.col("text_hash").alias("cut_hash"))
