@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable, Iterator
 from html import unescape
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -15,7 +16,9 @@ ENDED_BY = {"li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "t
 CONTAINERS = frozenset("ul ol dl table article section main body div blockquote td th".split())
 
 SIDE_TAGS = frozenset("head nav footer aside form button select menu dialog".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 SIDE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert alertdialog menu menubar form".split())
+# Names like these only suggest a side part: articles have sections on search or social matters too.
 SIDE_WORDS = frozenset(
     "nav navbar navigation menu breadcrumb breadcrumbs sidebar footer header masthead banner ad ads advert adverts "
     "advertisement advertising sponsor sponsored promo cookie cookies consent gdpr notice alert popup modal overlay "
@@ -28,29 +31,38 @@ _ATTRIBUTE = re.compile(r"(class|id|role|itemprop|hidden|aria-hidden|style)\b(?:
 
 
 class Node:
-    """An element, or a piece of text if ``tag`` is empty."""
+    """An element, or a piece of text if ``tag`` is empty.
 
-    __slots__ = ("tag", "attributes", "children", "text", "key", "size", "side")
+    ``parts`` are the children that aren't white space. ``side`` marks elements that are
+    never main text, ``hint`` those whose names suggest it, ``named`` those that the page
+    names as its article.
+    """
+
+    __slots__ = ("tag", "attributes", "children", "parts", "text", "key", "size", "side", "hint", "named", "slot")
 
     def __init__(self, tag: str, attributes: str = "", text: str = ""):
         self.tag, self.attributes, self.text = tag, attributes, text
         self.children: list[Node] = []
+        self.parts: list[Node] = []
         self.key: object = text
         self.size = 1
-        self.side = False
+        self.side = self.hint = self.named = False
+        self.slot: object = None
 
 
-def _is_side(node: Node, in_article: bool) -> bool:
-    """Whether an element's name, role or classes say that it isn't main text."""
-    if node.tag in SIDE_TAGS or node.tag == "header" and not in_article:
-        return True
-    if not node.attributes or node.tag in ("html", "body", "main"):
-        return False
+def _judge_names(node: Node, in_article: bool) -> None:
+    """Set ``side`` and ``hint`` by an element's kind, role and classes."""
+    node.side = node.tag in SIDE_TAGS
+    node.hint = node.tag == "header" and not in_article
+    if node.side or not node.attributes or node.tag in ("html", "body", "main"):
+        return
     found = {m[0].lower(): next(filter(None, m[1:]), "") for m in _ATTRIBUTE.findall(node.attributes)}
-    if "hidden" in found or found.get("aria-hidden") == "true" or re.search(r"display\s*:\s*none", found.get("style", "")):
-        return True
-    words = set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", f"{found.get('class', '')} {found.get('id', '')}").lower()))
-    return found.get("role", "").lower() in SIDE_ROLES or bool(words & (SIDE_WORDS - {"header"} if in_article else SIDE_WORDS))
+    node.side = ("hidden" in found or found.get("aria-hidden") == "true" or found.get("role", "").lower() in SIDE_ROLES
+                 or bool(re.search(r"display\s*:\s*none", found.get("style", ""))))
+    if node.tag != "article" and node.tag not in HEADINGS:
+        names = re.sub(r"([a-z])([A-Z])", r"\1 \2", f"{found.get('class', '')} {found.get('id', '')}").lower()
+        words = set(re.findall(r"[a-z]+", names))
+        node.hint |= bool(words & (SIDE_WORDS - {"header"} if in_article else SIDE_WORDS))
 
 
 def parse(html: str) -> Node:
@@ -111,82 +123,120 @@ def parse(html: str) -> Node:
 
 
 def finish(node: Node, in_article: bool = False) -> None:
-    """Mark side parts and give every element a key that equal subtrees share, and its size."""
+    """Judge elements by their names and give each a key that equal subtrees share, and its size."""
     in_article = in_article or node.tag == "article"
-    keys = []
     for child in node.children:
         if child.tag:
-            child.side = _is_side(child, in_article)
+            _judge_names(child, in_article)
             finish(child, in_article)
         else:
             child.key = " ".join(child.text.split())
-        keys.append(child.key)
-        node.size += child.size
-    node.key = hash((node.tag, *keys))
+        if child.key != "":
+            node.parts.append(child)
+            node.size += child.size
+    node.key = hash((node.tag, *[child.key for child in node.parts]))
 
 
 def text_size(node: Node, links_only: bool = False) -> int:
-    """Characters of text within an element, side parts left out."""
+    """Characters of text within an element, side parts below it left out."""
     if not node.tag:
-        return 0 if links_only else len(node.text.strip())
-    if node.side:
-        return 0
-    return sum(text_size(child, links_only and node.tag != "a") for child in node.children)
+        return 0 if links_only else len(node.key)
+    return sum(text_size(child, links_only and node.tag != "a") for child in node.parts if not child.side)
 
 
-def main_element(root: Node) -> tuple[Node, bool]:
-    """The element that holds the article, and whether the page names it as such."""
-    found: dict[str, list[tuple[bool, int, Node]]] = {"article": [], "main": [], "named": []}
+def mostly_links(node: Node) -> bool:
+    return 2 * text_size(node, True) > text_size(node) or not text_size(node)
 
-    def walk(node: Node, beside: bool) -> None:
-        for child in node.children:
-            if child.tag:
-                kind = child.tag if child.tag in found else "named" if child.attributes and BODY_NAME.search(child.attributes) else ""
-                if kind and not child.side:
-                    found[kind].append((not beside, text_size(child), child))
-                walk(child, beside or child.side)
-
-    walk(root, False)
-    outside = text_size(root)
-    for candidates in found.values():
-        # One within a side part counts only if the page has less text elsewhere.
-        candidates = [c for c in candidates if c[0] or c[1] > outside]
-        if candidates:
-            return max(candidates, key=lambda c: c[:2])[2], True
-    return root, False
-
-
-def blocks(node: Node, left_out: set[int], named: bool) -> list[str]:
-    """Texts of the blocks in page order, white space folded; ``left_out`` has ids of blocks to skip.
-
-    Where the page doesn't name its main part, blocks that are mostly links are menus.
+
+def elements(node: Node) -> Iterator[Node]:
+    """All elements below ``node`` in page order."""
+    for child in node.parts:
+        if child.tag:
+            yield child
+            yield from elements(child)
+
+
+def find_named(root: Node) -> bool:
+    """Mark the elements that the page names as its article; whether there are any.
+
+    These are all its ``article`` elements, else ``main``, else those with a telling
+    class. Ones within a side part, such as comments, count only if there are no others.
+    A side part that holds the headline and most of the text is a frame around the page.
     """
+    whole = text_size(root)
+    headed = any(e.tag == "h1" for e in elements(root))
+    found: dict[str, list[list[Node]]] = {"article": [[], []], "main": [[], []], "class": [[], []]}
+
+    def walk(node: Node, around: list[Node]) -> None:
+        for child in node.parts:
+            if not child.tag:
+                continue
+            if child.side or child.hint:
+                inner = text_size(child)
+                outer = whole - (0 if child.side else inner)
+                if inner > outer and (not headed or any(e.tag == "h1" for e in elements(child))):
+                    child.side = child.hint = False
+            kind = child.tag if child.tag in found else "class" if child.attributes and BODY_NAME.search(child.attributes) else ""
+            beside = [*around, child] if child.side or child.hint else around
+            if kind and text_size(child):
+                found[kind][bool(beside)].append(child)
+            walk(child, beside)
+
+    walk(root, [])
+    for place in (0, 1):
+        for candidates in found.values():
+            if candidates[place] and (not place or sum(map(text_size, candidates[1])) > whole / 2):
+                for node in candidates[place]:
+                    node.named = True
+                return True
+    return False
+
+
+def main_blocks(root: Node, constant: Callable[[Node, bool], bool | None]) -> list[str]:
+    """Texts of the main blocks in page order, white space folded.
+
+    ``constant(text, strict)`` tells whether a piece of text is the template's, or None
+    if no other page shows it; ``strict`` asks for more proof. A block goes if all its
+    text is constant. What varies is kept, within the elements that the page names as
+    its article and beside them; these elements settle what stays in doubt.
+    """
+    any_named = find_named(root)
+    headed = any(e.tag == "h1" for n in elements(root) if n.named for e in elements(n))
     out: list[str] = []
     line: list[str] = []
+    own = False  # whether the line has text of the page's own
 
     def flush() -> None:
-        if text := " ".join("".join(line).split()):
+        nonlocal own
+        if own and (text := " ".join("".join(line).split())):
             out.append(text)
         line.clear()
+        own = False
 
-    def walk(node: Node) -> None:
+    def walk(node: Node, named: bool, hint: bool, title: bool) -> None:
+        nonlocal own
         for child in node.children:
-            if child.side or child.tag in BLOCKS and id(child) in left_out:
-                if child.tag in BLOCKS:
-                    flush()
-                continue
             if not child.tag:
                 line.append(child.text)
-            elif child.tag in BLOCKS:
-                flush()
-                if named or child.tag not in ("ul", "ol", "div", "p", "table") or 2 * text_size(child, True) <= text_size(child):
-                    walk(child)
+                if child.key != "" and not own:
+                    fixed = constant(child, named and not hint)
+                    if named or not any_named:
+                        own = not fixed
+                    else:
+                        own = fixed is False and not hint or title and not fixed
+                continue
+            block = child.tag in BLOCKS
+            if block:
                 flush()
-            else:
+            inside = named or child.named
+            links = child.hint or not inside and child.tag in ("ul", "ol", "div", "p", "table")
+            if not child.side and not (links and child.parts and mostly_links(child)):
                 if child.tag in ("br", "td", "th", "img"):
                     line.append(" ")
-                walk(child)
+                walk(child, inside, (hint or child.hint) and not child.named, title or child.tag == "h1" and not headed)
+            if block:
+                flush()
 
-    walk(node)
+    walk(root, False, False, False)
     flush()
     return out

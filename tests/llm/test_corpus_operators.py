@@ -20,7 +20,7 @@ from learnlake.llm.phrases import likeness, phrase_fingerprint
 from learnlake.llm.quality import score_quality, train_quality_model
 from learnlake.llm.simhash import fingerprint_links, keep_one_per_group, near_duplicates
 from learnlake.llm.tokens import token_pieces
-from learnlake.llm.wrappers import extract_main_text
+from learnlake.llm.wrappers import extract_main_text, main_texts
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars int, score string, rank int"
 GOOD = "The river runs past the old mill and children play there in summer."
@@ -226,3 +226,12 @@ def test_main_text_without_template(spark):
     found = dict(extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).select("page_id", "text").collect())
     assert [found[i] for i in range(4)] == [f"Title {i}\n\nOne & {i} two\n\nThree {i}" for i in range(4)]
     assert [found[i + 4] for i in range(2)] == [f"Title {i}\n\nOnly {i}, not more." for i in range(2)]
+
+
+def test_class_words_are_hints_only():
+    # Made up for the test, like all pages below.
+    page = ('<body><article class="post category-social"><h2 id="social-impact">Impact {0}</h2><p>Text {0}</p>'
+            '<section id="search-methods"><p>Method {0}</p></section>'
+            '<div class="share"><a href=1>Post {0}</a></div><div class="newsletter">Get our letter</div></article></body>')
+    assert main_texts([page.format(i) for i in range(4)]) == [f"Impact {i}\n\nText {i}\n\nMethod {i}" for i in range(4)]
+    assert main_texts([page.format(7)])[0].startswith("Impact 7\n\nText 7\n\nMethod 7")
