@@ -235,3 +235,8 @@ def test_class_words_are_hints_only():
             '<div class="share"><a href=1>Post {0}</a></div><div class="newsletter">Get our letter</div></article></body>')
     assert main_texts([page.format(i) for i in range(4)]) == [f"Impact {i}\n\nText {i}\n\nMethod {i}" for i in range(4)]
     assert main_texts([page.format(7)])[0].startswith("Impact 7\n\nText 7\n\nMethod 7")
+
+
+def test_single_children_are_aligned():
+    page = "<body><div id=page><div><div>Write to us</div></div><p>Text {0}</p></div></body>"
+    assert main_texts([page.format(i) for i in range(4)]) == [f"Text {i}" for i in range(4)]
