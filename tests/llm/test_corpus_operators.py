@@ -240,3 +240,15 @@ def test_class_words_are_hints_only():
 def test_single_children_are_aligned():
     page = "<body><div id=page><div><div>Write to us</div></div><p>Text {0}</p></div></body>"
     assert main_texts([page.format(i) for i in range(4)]) == [f"Text {i}" for i in range(4)]
+
+
+def test_every_layout_has_its_template():
+    layouts = ["<body><div>Write to us</div><div><h1>Title {0}</h1><p>Text {0}</p></div></body>",
+               "<body><section><h1>Title {0}</h1><p>Text {0}</p></section><section><p>Call us</p></section></body>",
+               "<body><table><tr><td><h1>Title {0}</h1><p>Text {0}</p><tr><td>Visit us</table></body>"]
+    pages = [layouts[i % 3].format(i) for i in range(24)]
+    assert main_texts(pages) == [f"Title {i}\n\nText {i}" for i in range(24)]
+    # A notice that most pages lack, and one of three in the same place.
+    some = [f"<body><div>{'ABC'[i % 3]} is our sponsor</div><h1>Title {i}</h1><p>Text {i}</p>{'<div>Last days</div>' * (i % 4 == 0)}</body>"
+            for i in range(24)]
+    assert main_texts(some) == [f"Title {i}\n\nText {i}" for i in range(24)]
