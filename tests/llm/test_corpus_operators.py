@@ -252,3 +252,11 @@ def test_every_layout_has_its_template():
     some = [f"<body><div>{'ABC'[i % 3]} is our sponsor</div><h1>Title {i}</h1><p>Text {i}</p>{'<div>Last days</div>' * (i % 4 == 0)}</body>"
             for i in range(24)]
     assert main_texts(some) == [f"Title {i}\n\nText {i}" for i in range(24)]
+
+
+def test_all_named_parts_and_the_headline_beside_them():
+    page = ("<body><div>Write to us</div><h1>Title {0}</h1><article><p>First part {0}</p></article><div>Go on reading</div>"
+            "<article><p>Second, longer part {0}</p></article><div class=comments><p>Nice, {0}!</p></div></body>")
+    want = [f"Title {i}\n\nFirst part {i}\n\nSecond, longer part {i}" for i in range(4)]
+    assert main_texts([page.format(i) for i in range(4)]) == want
+    assert main_texts([page.format(0)]) == want[:1]
