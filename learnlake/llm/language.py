@@ -6,8 +6,8 @@ document's probabilities are the means over all its positions. Texts are read in
 windows of ``WINDOW`` bytes, side by side, so that whole texts of any length cost
 the same per byte and memory stays bounded.
 
-The network is trained in numpy by backpropagation through time, on windows of at
-most ``SAMPLE`` texts of known language.
+The network is trained in numpy by backpropagation through time, on windows of about
+``SAMPLE`` texts of known language, as many of each language where there are enough.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from learnlake.llm.common import column, replace_columns, with_python
@@ -24,6 +24,8 @@ from learnlake.llm.common import column, replace_columns, with_python
 WINDOW = 64
 STATES = 8
 SAMPLE = 6000
+# Texts of each language at least, however many languages share the sample.
+LEAST_PER_LANGUAGE = 100
 WINDOWS_PER_TEXT = 4
 STEPS = 500
 BATCH = 256
@@ -145,8 +147,9 @@ def train_language_model(docs: DataFrame, id_column: str = "doc_id", text_column
                          language_column: str = "lang", sample: int = SAMPLE) -> LanguageModel | None:
     """Train on texts of known language; None if there is none.
 
-    At most ``sample`` texts are used, chosen by a hash of their ids; of each,
-    ``WINDOWS_PER_TEXT`` windows spread over the whole text come here.
+    Every language that occurs is learnt. The languages share a ``sample`` of texts
+    evenly, chosen by a hash within each language; copies count once. Of each text,
+    ``WINDOWS_PER_TEXT`` windows spread over the whole of it come here.
     """
     @F.pandas_udf("array<binary>")
     def spread(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -155,13 +158,20 @@ def train_language_model(docs: DataFrame, id_column: str = "doc_id", text_column
             yield pd.Series([[t[len(t) * i // WINDOWS_PER_TEXT:][:WINDOW] for i in range(WINDOWS_PER_TEXT)] for t in data])
 
     known = with_python(docs).where(column(text_column).isNotNull() & column(language_column).isNotNull())
-    order = F.xxhash64(column(id_column), F.lit(7))
-    chosen = known.select(order.alias("turn")).orderBy("turn").limit(sample).agg(F.max("turn")).first()[0]
-    if chosen is None:
+    known = known.select(column(language_column).alias("language"), column(text_column).alias("text"),
+                         F.xxhash64(column(id_column), column(text_column), F.lit(7)).alias("turn"))
+    sizes = known.groupBy("language").agg(F.count(F.lit(1)).alias("texts"), F.min("turn").alias("first")).toPandas()
+    if sizes.empty:
         return None
-    found = (known.where(order <= chosen)
-             .select(order.alias("turn"), column(language_column).alias("language"), spread(column(text_column)).alias("parts"))
-             .toPandas().sort_values("turn"))
+    each = max(sample // len(sizes), LEAST_PER_LANGUAGE)
+    # About twice as many as needed pass a hash limit first, so that no language is ranked as a whole.
+    limits = [(language, 2 ** 63 - 1 if texts <= 2 * each + 50 else max(int(first), int((2 * each + 50) / texts * 2 ** 64) - 2 ** 63))
+              for language, texts, first in sizes.itertuples(index=False)]
+    limits = docs.sparkSession.createDataFrame(limits, "language string, last long")
+    near = (known.join(F.broadcast(limits), "language").where(F.col("turn") <= F.col("last"))
+            .select("language", "turn", spread("text").alias("parts")).dropDuplicates(["language", "turn"]))
+    ranked = near.withColumn("rank", F.row_number().over(Window.partitionBy("language").orderBy("turn")))
+    found = ranked.where(F.col("rank") <= each).drop("rank").toPandas().sort_values(["turn", "language"])
     languages = sorted(found["language"].unique())
     pairs = [(part, languages.index(language)) for language, parts in zip(found["language"], found["parts"])
              for part in parts if part]

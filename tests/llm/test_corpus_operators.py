@@ -260,3 +260,13 @@ def test_all_named_parts_and_the_headline_beside_them():
     want = [f"Title {i}\n\nFirst part {i}\n\nSecond, longer part {i}" for i in range(4)]
     assert main_texts([page.format(i) for i in range(4)]) == want
     assert main_texts([page.format(0)]) == want[:1]
+
+
+def test_rare_languages_are_learnt(spark):
+    rng = random.Random(6)
+    words = {"aa": "der und nicht schön größe haus", "bb": "the with that house ring", "cc": "ζωή και νερό"}
+    rows = [(i, " ".join(rng.choices(words[k].split(), k=30)), k) for k, n in (("aa", 3000), ("bb", 3000), ("cc", 8)) for i in range(n)]
+    docs = spark.createDataFrame([(i, *row[1:]) for i, row in enumerate(rows)], "doc_id long, text string, lang string")
+    model = train_language_model(docs, sample=200)
+    assert model.languages == ["aa", "bb", "cc"]
+    assert {r["lang_pred"] for r in predict_language(docs.where("lang = 'cc'"), model).collect()} == {"cc"}
