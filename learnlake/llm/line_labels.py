@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -29,6 +30,8 @@ WHITE = " \t\n\r\x0b\x0c"
 # Most documents that training sees, and the lines taken together as one chain.
 SAMPLE = 4000
 CHAIN = 48
+# Longer texts give this many chains, chosen by a hash over the whole text.
+CHAINS_PER_TEXT = 16
 STEPS = 250
 MIN_CONTENT = 0.5
 
@@ -100,6 +103,13 @@ def content_share(text: str, field: LineField) -> float:
     return sum(n for n, label in zip(sizes, labels) if label) / sum(sizes)
 
 
+def line_chains(text: str) -> list[list]:
+    """Figures of a text's lines in stretches of ``CHAIN`` lines, from all parts of the text."""
+    rows = text_lines(text)[0]
+    starts = sorted(range(0, len(rows), CHAIN), key=lambda at: crc32(f"{at} {len(text)}".encode()))[:CHAINS_PER_TEXT]
+    return [rows[at:at + CHAIN] for at in sorted(starts)]
+
+
 def fit_field(chains: list[np.ndarray], labels: list[int], decay: float = 1e-3) -> LineField:
     """Fit the field by its log-likelihood; every line of a chain has the chain's label."""
     width, longest = chains[0].shape[1], max(map(len, chains))
@@ -141,13 +151,12 @@ def train_line_field(docs: DataFrame, quality: DataFrame, id_column: str = "doc_
     """Train on documents of known quality: ``quality`` has an id and a 0/1 column, in this order.
 
     As many documents of either kind are used, at most ``sample`` in all, chosen by a
-    hash of their ids; of each, the figures of one stretch of ``CHAIN`` lines come
-    here. None if one kind is missing.
+    hash of their ids; of each, the figures of its ``line_chains`` come here. None if one kind is missing.
     """
-    @F.pandas_udf("array<array<double>>")
+    @F.pandas_udf("array<array<array<double>>>")
     def chains(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.Series([text_lines(t or "")[0][:CHAIN] for t in texts])
+            yield pd.Series([line_chains(t or "") for t in texts])
 
     with_python(docs)
     known = quality.toDF("known_id", "known").where("known_id is not null").distinct()
@@ -155,8 +164,8 @@ def train_line_field(docs: DataFrame, quality: DataFrame, id_column: str = "doc_
     parts = [known.where(F.col("known") == kind).orderBy(F.xxhash64("known_id", F.lit(5)), "known_id").limit(sample // 2)
              for kind in (0, 1)]
     found = docs.join(F.broadcast(parts[0].unionByName(parts[1])), column(id_column) == F.col("known_id"))
-    rows = found.select("known_id", "known", chains(column(text_column)).alias("lines")).toPandas()
-    rows = rows[rows["lines"].map(len) > 0].sort_values("known_id")
+    rows = found.select("known_id", "known", F.explode(chains(column(text_column))).alias("lines")).toPandas()
+    rows = rows.sort_values("known_id", kind="stable")
     if rows["known"].nunique() < 2:
         return None
     return fit_field([np.array([list(line) for line in lines]) for lines in rows["lines"]], rows["known"].astype(int).tolist())

@@ -13,7 +13,7 @@ from learnlake.llm import chat
 from learnlake.llm.boilerplate import remove_widespread_lines
 from learnlake.llm.components import connected_components
 from learnlake.llm.language import UNKNOWN, predict_language, train_language_model
-from learnlake.llm.line_labels import decode, judge_documents, train_line_field, word_figures
+from learnlake.llm.line_labels import decode, judge_documents, line_chains, text_lines, train_line_field, word_figures
 from learnlake.llm.mixing import mix_sources, repeat_documents
 from learnlake.llm.packing import pack_pieces, packing_plan
 from learnlake.llm.phrases import likeness, phrase_fingerprint
@@ -270,3 +270,9 @@ def test_rare_languages_are_learnt(spark):
     model = train_language_model(docs, sample=200)
     assert model.languages == ["aa", "bb", "cc"]
     assert {r["lang_pred"] for r in predict_language(docs.where("lang = 'cc'"), model).collect()} == {"cc"}
+
+
+def test_line_training_sees_whole_texts():
+    text = "\n".join([GOOD] * 100 + [BAD] * 5)
+    assert [row for chain in line_chains(text) for row in chain] == text_lines(text)[0]
+    assert len(line_chains(text * 40)) == 16 and line_chains("") == []
