@@ -14,6 +14,7 @@ from learnlake.llm.line_labels import judge_documents, train_line_field
 from learnlake.llm.mixing import mix_sources
 from learnlake.llm.packing import pack_pieces
 from learnlake.llm.quality import score_quality, train_quality_model
+from learnlake.llm.shingle_join import shingle_groups
 from learnlake.llm.simhash import near_duplicates
 from learnlake.llm.tokens import token_pieces
 from learnlake.llm.wrappers import extract_main_text
@@ -80,3 +81,8 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return near_duplicates(read_table(spark, root, "documents"), shingle_words=3, max_bits=2)
+
+
+def overlapping_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Group of documents that share four fifths of their five-word shingles, for every document."""
+    return shingle_groups(read_table(spark, root, "documents"), shingle_words=5, percent=80)
