@@ -14,6 +14,7 @@ from learnlake.llm.line_labels import judge_documents, train_line_field
 from learnlake.llm.mixing import mix_sources
 from learnlake.llm.packing import pack_pieces
 from learnlake.llm.quality import score_quality, train_quality_model
+from learnlake.llm.ranked_search import rank_documents
 from learnlake.llm.shingle_join import shingle_groups
 from learnlake.llm.simhash import near_duplicates
 from learnlake.llm.tokens import token_pieces
@@ -86,3 +87,8 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 def overlapping_documents(spark: SparkSession, root: str) -> DataFrame:
     """Group of documents that share four fifths of their five-word shingles, for every document."""
     return shingle_groups(read_table(spark, root, "documents"), shingle_words=5, percent=80)
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return rank_documents(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"), top=10)

@@ -39,6 +39,10 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 # Cost of one comparison that chance brings about, in index entries.
 COMPARISON = 20
+# Numbers of 64 bits that sum up a set, to reject most pairs without reading the sets.
+MARKS = 8
+# The last round starts once the keys' sets are few enough to be paired out: this many pairs per entry.
+PAIRS_PER_ENTRY = 256
 
 
 def spread(values: np.ndarray) -> np.ndarray:
@@ -157,11 +161,21 @@ def _entries(text: Column, words_each: int, plan: dict[int, tuple[int, int]], pe
     return of(text)
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """``MARKS`` numbers whose bits tell whether an odd number of shingles falls on them.
+
+    Two sets differ in at least as many shingles as their parities differ in bits.
+    """
+    odd = np.bincount((shingles % np.uint64(64 * MARKS)).astype(np.int64), minlength=64 * MARKS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _stored_set(text: Column, words_each: int) -> Column:
-    @F.pandas_udf("binary")
-    def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("shingles binary, marks array<long>")
+    def of(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            yield pd.Series([shingle_set(t, words_each).tobytes() for t in texts])
+            sets = [shingle_set(t, words_each) for t in texts]
+            yield pd.DataFrame({"shingles": [s.tobytes() for s in sets], "marks": [parities(s) for s in sets]})
     return of(text)
 
 
@@ -183,46 +197,62 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(100 * F.col("common") >= percent * (sizes - F.col("common"))).select("a", "b"))
 
 
-def _grouped(meetings: DataFrame, links: DataFrame | None) -> DataFrame:
-    """``meetings`` with the group of each set so far; keys that lie in one group are left out."""
-    if links is None:
-        return meetings.withColumn("group", F.col("set"))
-    groups = connected_components(links).select(F.col("node").alias("set"), F.col("root").alias("group"))
-    labelled = meetings.join(groups, "set", "left").withColumn("group", F.coalesce("group", "set"))
-    open_keys = (labelled.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"))
-                 .where("low != high").select("key"))
-    return cut_lineage(labelled.join(open_keys, "key", "left_semi"))
+def _may_be_similar(percent: int) -> Column:
+    """Whether sizes and parities of the rows ``x`` and ``y`` allow the similarity."""
+    differing = sum(F.bit_count(F.get("x.marks", F.lit(i)).bitwiseXOR(F.get("y.marks", F.lit(i)))) for i in range(MARKS))
+    return ((100 * F.least("x.size", "y.size") >= percent * F.greatest("x.size", "y.size"))
+            & (differing * (100 + percent) <= (F.col("x.size") + F.col("y.size")) * (100 - percent)))
+
 
+def _best_partner(offers: DataFrame) -> DataFrame:
+    """One pair (a, b) per set: the partner it shares most keys with. ``offers`` is (set, partner) per key."""
+    counted = offers.groupBy("set", "partner").agg(F.count(F.lit(1)).alias("keys"))
+    return counted.groupBy(F.col("set").alias("a")).agg(F.max_by("partner", F.struct("keys", "partner")).alias("b"))
 
-def _fits(a: str, b: str, percent: int) -> Column:
-    """Whether two sizes allow the similarity."""
-    return 100 * F.least(a, b) >= percent * F.greatest(a, b)
+
+def _regrouped(meetings: DataFrame, links: DataFrame) -> DataFrame:
+    """``meetings`` after the groups of linked sets became one; keys that lie in one group are left out."""
+    of = meetings.select("set", "group").distinct()
+    joined = (links.join(of.select(F.col("set").alias("a"), F.col("group").alias("from")), "a")
+              .join(of.select(F.col("set").alias("b"), F.col("group").alias("to")), "b").select("from", "to"))
+    roots = connected_components(joined).select(F.col("node").alias("group"), "root")
+    merged = (meetings.join(roots, "group", "left").select("key", "set", "size", F.coalesce("root", "group").alias("group")))
+    of_key = Window.partitionBy("key")
+    return cut_lineage(merged.withColumn("low", F.min("group").over(of_key)).withColumn("high", F.max("group").over(of_key))
+                       .where("low != high").select("key", "set", "size", "group"))
 
 
 def set_links(meetings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect all similar sets, directly or through others.
 
-    ``meetings`` is (key, set, size): the sets that share an index key.
+    ``meetings`` is (key, set, size, low): the sets that share an index key, and the smallest of them.
     """
-    links, turn = None, 0
+    pairs = _best_partner(meetings.where("set != low").select("set", F.col("low").alias("partner")))
+    links = found = cut_lineage(_similar(pairs, sets, percent))
+    grouped = meetings.select("key", "set", "size", F.col("set").alias("group"))
+    turn = 0
     while True:
+        grouped = _regrouped(grouped, found)
+        members = grouped.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+        work = members.agg(F.sum(F.col("n") * (F.col("n") - 1) / 2).alias("pairs"), F.sum("n").alias("rows")).first()
+        if (work["pairs"] or 0) <= PAIRS_PER_ENTRY * (work["rows"] or 0):
+            break
         turn += 1
-        grouped = _grouped(meetings, links)
-        centres = grouped.groupBy("key").agg(F.min_by(
-            F.struct("set", "group", "size"), F.xxhash64("set", F.lit(turn))).alias("to"))
-        offers = (grouped.join(centres, "key").where(F.col("group") != F.col("to.group"))
-                  .where(_fits("size", "to.size", percent)).groupBy("set", F.col("to.set").alias("partner"))
-                  .agg(F.count(F.lit(1)).alias("keys")))
-        pairs = offers.groupBy(F.col("set").alias("a")).agg(F.max_by("partner", F.struct("keys", "partner")).alias("b"))
-        found = cut_lineage(_similar(pairs, sets, percent))
+        marked = grouped.join(sets.select("set", "marks"), "set")
+        centres = marked.groupBy("key").agg(F.min_by(
+            F.struct("set", "group", "size", "marks"), F.xxhash64("set", F.lit(turn))).alias("y"))
+        offers = (marked.select("key", F.struct("set", "group", "size", "marks").alias("x")).join(centres, "key")
+                  .where("x.group != y.group").where(_may_be_similar(percent))
+                  .select("x.set", F.col("y.set").alias("partner")))
+        found = cut_lineage(_similar(_best_partner(offers), sets, percent))
         if found.isEmpty():
             break
-        links = found if links is None else links.unionByName(found)
-    other = grouped.select("key", F.col("set").alias("b"), F.col("group").alias("b_group"), F.col("size").alias("b_size"))
-    rest = (grouped.join(other, "key").where("group < b_group").where(_fits("size", "b_size", percent))
-            .select(F.col("set").alias("a"), "b").distinct())
-    found = cut_lineage(_similar(rest, sets, percent))
-    return found if links is None else links.unionByName(found)
+        links = links.unionByName(found)
+    marked = grouped.join(sets.select("set", "marks"), "set")
+    rest = (marked.alias("x").join(marked.alias("y"), F.col("x.key") == F.col("y.key"))
+            .where("x.group < y.group").where(_may_be_similar(percent))
+            .select(F.col("x.set").alias("a"), F.col("y.set").alias("b")).distinct())
+    return links.unionByName(_similar(rest, sets, percent))
 
 
 def shingle_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -252,10 +282,11 @@ def shingle_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
                        F.explode(_entries(F.col("text"), shingle_words, plan, percent)).alias("key")))
     of_key = Window.partitionBy("key")
     meetings = cut_lineage(entries.withColumn("low", F.min("set").over(of_key)).withColumn("high", F.max("set").over(of_key))
-                           .where("low != high").select("key", "set", "size"))
+                           .where("low != high").select("key", "set", "size", "low"))
     met = broadcast_if_small(meetings.select(F.col("set").alias("id")).distinct())
     sets = cut_lineage(texts.join(met, "id", "left_semi")
-                       .select(F.col("id").alias("set"), _stored_set(F.col("text"), shingle_words).alias("shingles")))
+                       .select(F.col("id").alias("set"), _stored_set(F.col("text"), shingle_words).alias("s"))
+                       .select("set", "s.*"))
     roots = connected_components(set_links(meetings, sets, percent))
     grouped = (distinct.join(roots.select(F.col("node").alias("set"), "root"), "set", "left")
                .select("digest", F.coalesce("root", "set").alias("component_id")))
