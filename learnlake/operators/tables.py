@@ -167,19 +167,22 @@ class PublishedTables:
         """
         return events.join(self.enrolled_pairs, ["user_uuid", "course_id"], "left_semi")
 
+    def published_events(self, table: str, events: DataFrame) -> DataFrame:
+        """Rows of a published event table from raw events of its kind."""
+        kept = self.enrolled_events(events)
+        if table == "ib_pset_problem_attempts":
+            text, items = response_arms(F.col("response"))
+            kept = kept.withColumn("response_string", text).withColumn("response_array", items)
+        return CONTRACTS[table].project(kept)
+
     def content_loads(self) -> DataFrame:
-        return CONTRACTS["content_loads"].project(
-            self.enrolled_events(self.inputs.content_loaded))
+        return self.published_events("content_loads", self.inputs.content_loaded)
 
     def ib_input_submissions(self) -> DataFrame:
-        return CONTRACTS["ib_input_submissions"].project(
-            self.enrolled_events(self.inputs.input_submitted))
+        return self.published_events("ib_input_submissions", self.inputs.input_submitted)
 
     def ib_pset_problem_attempts(self) -> DataFrame:
-        kept = self.enrolled_events(self.inputs.problem_attempted)
-        text, items = response_arms(F.col("response"))
-        return CONTRACTS["ib_pset_problem_attempts"].project(
-            kept.withColumn("response_string", text).withColumn("response_array", items))
+        return self.published_events("ib_pset_problem_attempts", self.inputs.problem_attempted)
 
     # ----- quiz attempts and responses ----------------------------------------------
 
