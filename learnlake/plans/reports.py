@@ -9,9 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from learnlake.operators import activity, approx, assessment, learners, practice
+from learnlake.operators import activity, approx, assessment, durations, learners, practice
+from learnlake.operators import capacity, centrality, copying, paths, retention
+from learnlake.operators.anonymity import anonymized_groups, member_figures
 from learnlake.operators.consent import apply_consent, consenting_courses
 from learnlake.plans.build import published
+from learnlake.session import scratch_path
 
 
 def _events(p) -> DataFrame:
@@ -299,3 +302,47 @@ def misconception_pairs(spark: SparkSession, root: str) -> DataFrame:
     p = published(spark, root)
     return practice.misconception_pairs(p.quiz_attempt_multichoice_responses(), p.quiz_attempts(),
                                         p.quiz_multichoice_answers())
+
+
+# ----- release, integrity and capacity -----------------------------------------------------
+
+def anonymized_release(spark: SparkSession, root: str) -> DataFrame:
+    """Activity and grades of learners in groups of at least five."""
+    p = published(spark, root)
+    return anonymized_groups(member_figures(p.enrollments(), p.content_loads(), p.ib_pset_problem_attempts(), p.grades()), k=5)
+
+
+def copied_answers(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of quiz attempts whose answers, wrong ones included, agree closely."""
+    p = published(spark, root)
+    return copying.copied_answers(p.attempts_numbered, p.quiz_attempt_multichoice_responses(), p.quiz_multichoice_answers())
+
+
+def dropout_curves(spark: SparkSession, root: str) -> DataFrame:
+    """Share of students still active, per course and week."""
+    p = published(spark, root)
+    return retention.dropout_curves(p.enrollments(), _events(p))
+
+
+def frequent_page_paths(spark: SparkSession, root: str) -> DataFrame:
+    """Orders of pages that many learners follow within a week."""
+    return paths.frequent_paths(paths.weekly_sequences(published(spark, root).content_loads()))
+
+
+def peak_open_attempts(spark: SparkSession, root: str) -> DataFrame:
+    """Most quiz attempts open at once, per course and overall."""
+    return capacity.peak_open_attempts(published(spark, root).quiz_attempts())
+
+
+def central_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Pages by how much of the learners' movement leads to them."""
+    return centrality.central_pages(activity.page_transitions(published(spark, root).content_loads()))
+
+
+def period_durations(spark: SparkSession, root: str) -> DataFrame:
+    """Attempt durations per course and calendar month, quarter and year, from stored daily summaries."""
+    store = scratch_path(spark, "duration-days")
+    durations.add_days(published(spark, root).quiz_attempts(), store)
+    days = durations.read_days(spark, store)
+    first, last = days.agg(F.min("day"), F.max("day")).first()
+    return durations.period_durations(days, durations.calendar_periods(first, last) if first else [])
