@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Callable, Iterator
 from html import unescape
 
@@ -24,9 +25,12 @@ SIDE_WORDS = frozenset(
     "advertisement advertising sponsor sponsored promo cookie cookies consent gdpr notice alert popup modal overlay "
     "newsletter subscribe signup login comment comments disqus respond replies share sharing social related recommended "
     "widget toolbar pagination pager search skip".split())
+# Elements nested deeper than this are laid side by side, as browsers do; pages reach it only through elements left open.
+MAX_DEPTH = 150
 BODY_NAME = re.compile(r"\b(?:article|post|entry|story)[-_]?(?:body|content|text)\b|\barticle\b", re.I)
 
-_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">]|['\"])*?)>")
+# Quotes count after an equals sign only. Nothing is tried twice, so that a page cut off within a tag costs no more than others.
+_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+\"[^\"]*+\"|=\s*+'[^']*+'|[^>])*+)>")
 _ATTRIBUTE = re.compile(r"(class|id|role|itemprop|hidden|aria-hidden|style)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?", re.I)
 
 
@@ -65,16 +69,57 @@ def _judge_names(node: Node, in_article: bool) -> None:
         node.hint |= bool(words & (SIDE_WORDS - {"header"} if in_article else SIDE_WORDS))
 
 
+class _OpenElements:
+    """The elements that are open while a page is read, the innermost last.
+
+    Up to ``MAX_DEPTH`` they nest. Deeper ones become children of the element at that depth, in
+    page order: where text goes on after one of them, its parent goes on as a new element. Elements
+    within a deep side part are left out, as that part is.
+    """
+
+    def __init__(self, root: Node):
+        self.nodes = [root]
+        self.count: Counter[str] = Counter()
+
+    def add(self, node: Node) -> None:
+        """Attach a child to the innermost element."""
+        if len(self.nodes) <= MAX_DEPTH or not node.tag:
+            self.nodes[-1].children.append(node)
+        elif self.nodes[-1].side:
+            node.side = True
+        else:
+            self.nodes[MAX_DEPTH - 1].children.append(node)
+
+    def open(self, node: Node) -> None:
+        if len(self.nodes) >= MAX_DEPTH and not node.side:
+            _judge_names(node, False)
+        self.nodes.append(node)
+        self.count[node.tag] += 1
+
+    def close(self, at: int) -> None:
+        """End the element at a position and all within it."""
+        self.count.subtract(node.tag for node in self.nodes[at:])
+        deep = at > MAX_DEPTH
+        del self.nodes[at:]
+        if deep and not self.nodes[-1].side:
+            self.nodes[-1] = Node(self.nodes[-1].tag, self.nodes[-1].attributes)
+            self.nodes[MAX_DEPTH - 1].children.append(self.nodes[-1])
+
+    def has(self, tags: set[str]) -> bool:
+        return any(self.count[tag] for tag in tags)
+
+
 def parse(html: str) -> Node:
     """The element tree of a page, as forgiving of unclosed elements as browsers are."""
     root = Node("html")
-    stack, at, end = [root], 0, len(html)
+    opened, at, end = _OpenElements(root), 0, len(html)
+    stack = opened.nodes
     while at < end:
         start = html.find("<", at)
         if start < 0:
             start = end
         if start > at:
-            stack[-1].children.append(Node("", text=unescape(html[at:start])))
+            opened.add(Node("", text=unescape(html[at:start])))
         if start == end:
             break
         if html.startswith("<!--", start):
@@ -89,15 +134,15 @@ def parse(html: str) -> Node:
         if not tag:
             if re.match(r"</?[a-zA-Z]", html[start:start + 3]):  # cut off within a tag
                 break
-            stack[-1].children.append(Node("", text="<"))
+            opened.add(Node("", text="<"))
             at = start + 1
             continue
         closing, name, attributes = tag[1], tag[2].lower(), tag[3]
         at = tag.end()
         if closing:
-            for i in range(len(stack) - 1, 0, -1):
+            for i in range(len(stack) - 1, 0, -1) if opened.has({name}) else ():
                 if stack[i].tag == name:
-                    del stack[i:]
+                    opened.close(i)
                     break
                 if stack[i].tag in CONTAINERS and name not in CONTAINERS and name not in BLOCKS:
                     break
@@ -109,16 +154,16 @@ def parse(html: str) -> Node:
         ended = {"p"} if name in BLOCKS else set(ENDED_BY.get(name, "").split())
         if name in ENDED_BY:
             ended |= set(ENDED_BY[name].split())
-        for i in range(len(stack) - 1, 0, -1):
+        for i in range(len(stack) - 1, 0, -1) if opened.has(ended) else ():
             if stack[i].tag in ended:
-                del stack[i:]
+                opened.close(i)
                 break
             if stack[i].tag in CONTAINERS and not (name == "tr" and stack[i].tag in ("td", "th")):
                 break
         node = Node(name, attributes)
-        stack[-1].children.append(node)
+        opened.add(node)
         if name not in VOID and not attributes.endswith("/"):
-            stack.append(node)
+            opened.open(node)
     return root
 
 
@@ -148,6 +193,11 @@ def mostly_links(node: Node) -> bool:
     return 2 * text_size(node, True) > text_size(node) or not text_size(node)
 
 
+def link_list(node: Node) -> bool:
+    """Whether an element is mostly links and no block within it has text of its own."""
+    return mostly_links(node) and all(mostly_links(e) for e in elements(node) if e.tag in BLOCKS and not e.side)
+
+
 def elements(node: Node) -> Iterator[Node]:
     """All elements below ``node`` in page order."""
     for child in node.parts:
@@ -205,23 +255,28 @@ def main_blocks(root: Node, constant: Callable[[Node, bool], bool | None]) -> li
     out: list[str] = []
     line: list[str] = []
     own = False  # whether the line has text of the page's own
-
-    def flush() -> None:
-        nonlocal own
-        if own and (text := " ".join("".join(line).split())):
-            out.append(text)
+    heading = ""  # a heading that articles share, kept if text of the page's own follows
+
+    def flush(shared_heading: bool = False) -> None:
+        nonlocal own, heading
+        if text := " ".join("".join(line).split()):
+            if own:
+                out.extend([heading, text] if heading else [text])
+            heading = text if shared_heading and not own else ""
         line.clear()
         own = False
 
     def walk(node: Node, named: bool, hint: bool, title: bool) -> None:
-        nonlocal own
+        nonlocal own, heading
         for child in node.children:
             if not child.tag:
                 line.append(child.text)
                 if child.key != "" and not own:
                     fixed = constant(child, named and not hint)
-                    if named or not any_named:
+                    if named:
                         own = not fixed
+                    elif not any_named:
+                        own = not fixed and not hint
                     else:
                         own = fixed is False and not hint or title and not fixed
                 continue
@@ -230,12 +285,15 @@ def main_blocks(root: Node, constant: Callable[[Node, bool], bool | None]) -> li
                 flush()
             inside = named or child.named
             links = child.hint or not inside and child.tag in ("ul", "ol", "div", "p", "table")
-            if not child.side and not (links and child.parts and mostly_links(child)):
+            hinted = (hint or child.hint) and not child.named
+            if not child.side and not (links and child.parts and link_list(child)):
                 if child.tag in ("br", "td", "th", "img"):
                     line.append(" ")
-                walk(child, inside, (hint or child.hint) and not child.named, title or child.tag == "h1" and not headed)
+                walk(child, inside, hinted, title or child.tag == "h1" and not headed)
+            elif block:
+                heading = ""
             if block:
-                flush()
+                flush(child.tag in HEADINGS and not hinted and (inside or bool(out) and not any_named))
 
     walk(root, False, False, False)
     flush()

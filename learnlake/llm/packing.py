@@ -89,7 +89,14 @@ def packing_plan(histogram: dict[int, int], capacity: int) -> list[tuple[int, in
     """Rows (length, from_rank, ranks, first_sequence, offset) that place every piece once.
 
     Piece ``from_rank + i`` of a length lies in sequence ``first_sequence + i`` at ``offset``.
+    Where rounding the lengths costs more than it saves, best fit alone needs fewer sequences
+    and makes the plan.
     """
+    return min((_plan(histogram, capacity, grouped) for grouped in (True, False)), key=lambda made: made[0])[1]
+
+
+def _plan(histogram: dict[int, int], capacity: int, grouped: bool) -> tuple[int, list[tuple[int, int, int, int, int]]]:
+    """Number of sequences and rows of a plan, with or without configurations of grouped lengths."""
     counts = np.zeros(capacity + 1, dtype=np.int64)
     for length, count in histogram.items():
         counts[length] = count
@@ -100,7 +107,7 @@ def packing_plan(histogram: dict[int, int], capacity: int) -> list[tuple[int, in
         plan.append((length, int(next_rank[length]), number, sequence, offset))
         next_rank[length] += number
 
-    groups = _size_groups(counts, int(capacity * LARGE_SHARE) + 1)
+    groups = _size_groups(counts, int(capacity * LARGE_SHARE) + 1) if grouped else []
     if groups:
         sizes = np.array([group[0][0] for group in groups])
         demand = np.array([sum(n for _, n in group) for group in groups], dtype=float)
@@ -153,7 +160,7 @@ def packing_plan(histogram: dict[int, int], capacity: int) -> list[tuple[int, in
                 open_at[room].append((sequence + part, number - part))
             left -= part
             room = length  # what was just filled may fit best again
-    return plan
+    return sequences, plan
 
 
 def pack_pieces(pieces: DataFrame, id_column: str = "doc_id", capacity: int = 4096) -> DataFrame:

@@ -60,7 +60,8 @@ class WordEncoder:
         """Ids of a word that isn't remembered as it is written."""
         part = word.decode("utf-8")
         stem = part.rstrip(".,")
-        if stem and stem[-1].isalnum():
+        # A dotted capital I becomes two characters, the second of which may join the signs behind it.
+        if stem and stem[-1].isalnum() and "\u0130" not in stem:
             tail = part[len(stem):]
             # A capital sigma is lower-cased by its place in the word; leave that to the tokenizer.
             encoded = self.ids(stem.lower() if stem.isalpha() and "\u03a3" not in stem else stem)
