@@ -8,9 +8,10 @@ one task; windows only run over already-aggregated rows or bounded buckets.
 
 from __future__ import annotations
 
+import sys
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from learnlake.functions.columns import MS_PER_DAY, utc_day, utc_week_start
@@ -96,12 +97,14 @@ def outline_activity_rollup(loads: DataFrame, outline: DataFrame) -> DataFrame:
     grouped under '(unknown)'.
     """
     pages = outline.select("content_id", "section", "activity_name").distinct()
-    placed = (loads.select("course_id", "content_id").join(pages, "content_id", "left")
-              .select("course_id",
+    # Counted per course and page first, so that sections and subtotals multiply few rows.
+    counted = loads.groupBy("course_id", "content_id").agg(F.count(F.lit(1)).alias("loads"))
+    placed = (counted.join(pages, "content_id", "left")
+              .select("course_id", "loads",
                       F.coalesce("section", F.lit(ROLLUP_UNKNOWN)).alias("section"),
                       F.coalesce("activity_name", F.lit(ROLLUP_UNKNOWN)).alias("activity_name")))
     rolled = placed.rollup("course_id", "section", "activity_name").agg(
-        F.count(F.lit(1)).alias("loads"), F.grouping_id().alias("_gid"))
+        F.sum("loads").alias("loads"), F.grouping_id().alias("_gid"))
     level = (F.when(F.col("_gid") == 0, F.lit("activity")).when(F.col("_gid") == 1, F.lit("section"))
              .when(F.col("_gid") == 3, F.lit("course")).otherwise(F.lit("all")))
     return rolled.select("course_id", "section", "activity_name", level.alias("level"), "loads")
@@ -154,15 +157,26 @@ def attempts_to_first_correct(attempts: DataFrame) -> DataFrame:
         (F.max("n_correct") > 0).alias("solved"))
 
 
-def normalized_response(response):
-    """Trimmed, white space collapsed to one space, case folded.
+def case_foldings() -> dict[str, str]:
+    """Every letter that full Unicode case folding changes, with what it becomes."""
+    return {c: c.casefold() for c in map(chr, range(sys.maxunicode + 1)) if c.casefold() != c}
 
-    Upper-casing first joins letters with several small forms, such as the two small
-    sigmas; the sharp s has to be written out.
-    """
-    collapsed = F.btrim(F.regexp_replace(response, r"(?U)\s+", " "), F.lit(" "))
-    folded = F.translate(F.lower(F.upper(collapsed)), "ς", "σ")
-    return F.replace(folded, F.lit("ß"), F.lit("ss"))
+
+def fold_case(text: Column) -> Column:
+    """Full Unicode case folding: letters that become several, such as the sharp s, are written out."""
+    changed = case_foldings()
+    single = {c: f for c, f in changed.items() if len(f) == 1}
+    several = {c: f for c, f in changed.items() if len(f) > 1}
+    folded = F.translate(text, "".join(single), "".join(single.values()))
+    pairs = F.array(*[F.struct(F.lit(c).alias("letter"), F.lit(f).alias("written")) for c, f in several.items()])
+    written_out = F.aggregate(pairs, folded, lambda done, pair: F.replace(done, pair.letter, pair.written))
+    # Few texts have such letters.
+    return F.when(folded.rlike("[" + "".join(several) + "]"), written_out).otherwise(folded)
+
+
+def normalized_response(response: Column) -> Column:
+    """Trimmed, white space collapsed to one space, case folded."""
+    return fold_case(F.btrim(F.regexp_replace(response, r"(?U)\s+", " "), F.lit(" ")))
 
 
 def shared_input_responses(submissions: DataFrame, min_learners: int = 3) -> DataFrame:

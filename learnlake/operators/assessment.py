@@ -194,11 +194,13 @@ def grade_distribution(grades: DataFrame, assessments: DataFrame, width: int = 1
     """Grades per course, assessment and bin of ``width`` points, with their share.
 
     Bins from 0 to 100 are always listed, empty ones too; a grade of exactly 100
-    belongs to the last of them. Grades outside have bins of their own.
+    belongs to the last of them. Grades outside have bins of their own. Grades that are
+    no finite number share a bin without a start.
     """
     keys = ["course_id", "assessment_id"]
     grade = F.col("grade_percentage")
-    bin_start = F.when(grade == 100, 100 - width).otherwise(F.floor(grade / width) * width)
+    # NaN counts as greater than any number; 2**53 is the last up to which doubles hold every whole number.
+    bin_start = F.when(grade == 100, 100 - width).when(F.abs(grade) < 2**53, F.floor(grade / width) * width)
     counts = grades.groupBy(*keys, bin_start.cast("bigint").alias("bin_start")).agg(
         F.count(F.lit(1)).alias("grades"))
     listed = counts.select(*keys).distinct().select(

@@ -25,6 +25,7 @@ from learnlake.functions.columns import (attempt_percentage, generated_uuid_name
                                          parse_percentage, response_arms)
 from learnlake.operators import flatten
 from learnlake.operators.keys import dense_index
+from learnlake.session import checkpoint_root
 from learnlake.sources.exports import current_exports
 from learnlake.sources.inputs import RawInputs
 
@@ -41,6 +42,13 @@ class PublishedTables:
         self.salt = salt if salt is not None else uuid.uuid4().hex
         self.uuid_namespace = generated_uuid_namespace(self.salt)
 
+    def keep_rows(self) -> PublishedTables:
+        """Flatten each export once and store the rows, for jobs that build many tables."""
+        checkpoint_root(self.inputs.gradebook_exports.sparkSession)
+        for name in ("grade_items", "quiz_list", "summaries", "answers", "roster_users", "roster_enrollments"):
+            setattr(self, name, getattr(self, name).checkpoint(eager=True))
+        return self
+
     # ----- current documents and flattened rows -------------------------------------
 
     @cached_property
@@ -220,11 +228,12 @@ class PublishedTables:
         slots = self.inputs.quiz_slots.select("quiz_name", "question_number", "question_id")
         choices = self.choices_numbered.select(
             "question_id", F.col("text").alias("answer"), F.col("id").alias("answer_id"))
+        # The catalogs come first: only answers that are a known choice meet the attempts.
         joined = (self.answers
-                  .join(attempts, ["course_id", "attempt_id"])
                   .join(quiz_names, "quiz_id")
                   .join(slots, ["quiz_name", "question_number"])
-                  .join(choices, ["question_id", "answer"]))
+                  .join(choices, ["question_id", "answer"])
+                  .join(attempts, ["course_id", "attempt_id"]))
         return CONTRACTS["quiz_attempt_multichoice_responses"].project(
             joined.withColumn("attempt_id", F.col("published_attempt_id")))
 

@@ -204,31 +204,17 @@ def catalog_repeated_ids(spark: SparkSession, root: str) -> DataFrame:
 
 def reference_integrity(spark: SparkSession, root: str) -> DataFrame:
     """Published rows whose documented join key finds no referenced row."""
-    t = published(spark, root).all_tables()
-    refs = []
-    for table in ("enrollments", "grades", "quiz_attempts", "content_loads",
-                  "ib_input_submissions", "ib_pset_problem_attempts"):
-        refs.append((table, t[table], "user_uuid", "users.uuid", t["users"], "uuid"))
-        refs.append((table, t[table], "course_id", "courses.id", t["courses"], "id"))
-    for table in ("grades", "quiz_questions", "quiz_attempts"):
-        refs.append((table, t[table], "assessment_id", "assessments.id", t["assessments"], "id"))
-    for table in ("quiz_questions", "quiz_attempt_multichoice_responses",
-                  "quiz_multichoice_answers"):
-        refs.append((table, t[table], "question_id", "quiz_question_contents.id",
-                     t["quiz_question_contents"], "id"))
-    responses = t["quiz_attempt_multichoice_responses"]
-    refs.append(("quiz_attempt_multichoice_responses", responses, "attempt_id",
-                 "quiz_attempts.id", t["quiz_attempts"], "id"))
-    refs.append(("quiz_attempt_multichoice_responses", responses, "answer_id",
-                 "quiz_multichoice_answers.id", t["quiz_multichoice_answers"], "id"))
-    for table in ("content_loads", "ib_input_submissions", "ib_pset_problem_attempts"):
-        refs.append((table, t[table], "content_id", "course_contents.content_id",
-                     t["course_contents"], "content_id"))
-    refs.append(("ib_input_submissions", t["ib_input_submissions"], "input_content_id",
-                 "ib_input_instances.id", t["ib_input_instances"], "id"))
-    attempts = t["ib_pset_problem_attempts"]
-    refs.append(("ib_pset_problem_attempts", attempts, "pset_problem_content_id",
-                 "ib_pset_problems.id", t["ib_pset_problems"], "id"))
-    refs.append(("ib_pset_problem_attempts", attempts, "pset_content_id",
-                 "ib_pset_problems.pset_id", t["ib_pset_problems"], "pset_id"))
-    return quality.orphan_counts(refs)
+    events = ("content_loads", "ib_input_submissions", "ib_pset_problem_attempts")
+    responses = "quiz_attempt_multichoice_responses"
+    references = [(table, column, referenced) for column, referenced, tables in (
+        ("user_uuid", "users.uuid", ("enrollments", "grades", "quiz_attempts", *events)),
+        ("course_id", "courses.id", ("enrollments", "grades", "quiz_attempts", *events)),
+        ("assessment_id", "assessments.id", ("grades", "quiz_questions", "quiz_attempts")),
+        ("question_id", "quiz_question_contents.id", ("quiz_questions", responses, "quiz_multichoice_answers")),
+        ("attempt_id", "quiz_attempts.id", (responses,)),
+        ("answer_id", "quiz_multichoice_answers.id", (responses,)),
+        ("content_id", "course_contents.content_id", events),
+        ("input_content_id", "ib_input_instances.id", ("ib_input_submissions",)),
+        ("pset_problem_content_id", "ib_pset_problems.id", ("ib_pset_problem_attempts",)),
+        ("pset_content_id", "ib_pset_problems.pset_id", ("ib_pset_problem_attempts",))) for table in tables]
+    return quality.orphan_counts(published(spark, root).keep_rows().all_tables(), references)

@@ -9,10 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from learnlake.operators import activity, approx, assessment, durations, learners, practice
-from learnlake.operators import capacity, centrality, copying, paths, retention
+from learnlake.contracts import COURSE_BOUND
+from learnlake.operators import (activity, approx, assessment, capacity, centrality, copying, durations, learners, paths,
+                                 practice, retention)
 from learnlake.operators.anonymity import anonymized_groups, member_figures
-from learnlake.operators.consent import apply_consent, consenting_courses
+from learnlake.operators.consent import consent_impact as impact
+from learnlake.operators.consent import consenting_courses
 from learnlake.plans.build import published
 from learnlake.session import scratch_path
 
@@ -152,19 +154,8 @@ def consented_quiz_responses(spark: SparkSession, root: str) -> DataFrame:
 
 def consent_impact(spark: SparkSession, root: str) -> DataFrame:
     """Rows of each course-bound table before and after the consent filter."""
-    p = published(spark, root)
-    names = ("users", "courses", "enrollments", "grades", "quiz_attempts",
-             "quiz_attempt_multichoice_responses", "content_loads", "ib_input_submissions",
-             "ib_pset_problem_attempts")
-    before = {n: p.table(n) for n in names}
-    after = apply_consent(before, consenting_courses(p.inputs.research_consent))
-    rows = None
-    for n in names:
-        part = (before[n].agg(F.count(F.lit(1)).alias("rows_before"))
-                .crossJoin(after[n].agg(F.count(F.lit(1)).alias("rows_after")))
-                .select(F.lit(n).alias("table_name"), "rows_before", "rows_after"))
-        rows = part if rows is None else rows.unionByName(part)
-    return rows
+    p = published(spark, root).keep_rows()
+    return impact({name: p.table(name) for name in COURSE_BOUND}, consenting_courses(p.inputs.research_consent))
 
 
 # ----- grades, attempts and responses ------------------------------------------------------
