@@ -152,3 +152,21 @@ def misconception_pairs(responses: DataFrame, attempts: DataFrame,
             .select("assessment_id", "answer_a", "answer_b", "together", "attempts_a", "attempts_b",
                     (F.col("together") * F.col("n") / (F.col("attempts_a") * F.col("attempts_b")))
                     .alias("lift")))
+
+
+def learning_curves(attempts: DataFrame) -> DataFrame:
+    """Share of learners right at once on the first, second and each further problem of a set.
+
+    A learner's problems of a set are numbered by their first attempt, equal times by id.
+    Attempts are reduced to one row per learner and problem before they are numbered.
+    """
+    learner = ["user_uuid", "course_id", "pset_content_id"]
+    wrong = ~F.coalesce(F.col("correct"), F.lit(False))
+    firsts = (attempts.where("timestamp is not null and pset_content_id is not null and pset_problem_content_id is not null")
+              .groupBy(*learner, "pset_problem_content_id")
+              .agg(F.min(F.struct("timestamp", wrong.alias("wrong"))).alias("first")))
+    order = Window.partitionBy(*learner).orderBy("first.timestamp", "pset_problem_content_id")
+    return (firsts.withColumn("opportunity", F.row_number().over(order).cast("bigint"))
+            .groupBy("pset_content_id", "opportunity")
+            .agg(F.count(F.lit(1)).alias("learners"), F.count_if(~F.col("first.wrong")).alias("right_at_once"))
+            .withColumn("rate", F.col("right_at_once") / F.col("learners")))

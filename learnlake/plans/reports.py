@@ -15,6 +15,10 @@ from learnlake.operators import (activity, approx, assessment, capacity, central
 from learnlake.operators.anonymity import anonymized_groups, member_figures
 from learnlake.operators.consent import consent_impact as impact
 from learnlake.operators.consent import consenting_courses
+from learnlake.operators.fairness import course_districts
+from learnlake.operators.fairness import question_bias as bias
+from learnlake.operators.profile import column_profile
+from learnlake.operators.redaction import redact_responses as redacted
 from learnlake.plans.build import published
 from learnlake.session import scratch_path
 
@@ -295,6 +299,18 @@ def misconception_pairs(spark: SparkSession, root: str) -> DataFrame:
                                         p.quiz_multichoice_answers())
 
 
+def learning_curves(spark: SparkSession, root: str) -> DataFrame:
+    """Share of learners right at once on each further problem of a set."""
+    return practice.learning_curves(published(spark, root).ib_pset_problem_attempts())
+
+
+def question_bias(spark: SparkSession, root: str) -> DataFrame:
+    """Odds ratio of each question for one district's learners against equally able ones elsewhere."""
+    p = published(spark, root)
+    credit = assessment.question_credit(p.quiz_attempt_multichoice_responses(), p.quiz_multichoice_answers())
+    return bias(credit, p.quiz_attempts(), course_districts(p.inputs.research_consent))
+
+
 # ----- release, integrity and capacity -----------------------------------------------------
 
 def anonymized_release(spark: SparkSession, root: str) -> DataFrame:
@@ -337,3 +353,14 @@ def period_durations(spark: SparkSession, root: str) -> DataFrame:
     days = durations.read_days(spark, store)
     first, last = days.agg(F.min("day"), F.max("day")).first()
     return durations.period_durations(days, durations.calendar_periods(first, last) if first else [])
+
+
+def dataset_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Figures on every column of the published tables."""
+    return column_profile(published(spark, root).keep_rows().all_tables())
+
+
+def redact_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Open-input submissions without names of the course's people and email addresses."""
+    p = published(spark, root)
+    return redacted(p.ib_input_submissions(), p.users(), p.enrollments())
