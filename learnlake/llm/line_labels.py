@@ -6,9 +6,12 @@ between paragraphs counts as content and the same words within a list of menu
 entries don't. Viterbi decoding finds the most likely labels of the whole text; a
 document is kept if enough of its words lie in content lines.
 
-The field is trained here from documents whose quality is known: lines of good
-documents are taken as content, lines of bad ones as boilerplate. The labels are
-coarse, but the figures are few, and errors even out.
+The field is trained here from documents whose quality is known. Nobody labelled
+their lines, so these start with the document's label. Stretches of lines from good
+and bad documents are then chained together, as a page chains menu, article and
+footer: from these chains the field learns what tells the lines apart and how often
+labels change. It then labels the lines of each document anew, as long as their
+majority agrees with the document's label, and is fitted once more.
 """
 
 from __future__ import annotations
@@ -32,6 +35,9 @@ SAMPLE = 4000
 CHAIN = 48
 # Longer texts give this many chains, chosen by a hash over the whole text.
 CHAINS_PER_TEXT = 16
+# Most of these chains that training sees, and the longest stretch of one document in a mixed chain.
+TRAINING_CHAINS = 8000
+STRETCH = 12
 STEPS = 250
 MIN_CONTENT = 0.5
 
@@ -110,17 +116,43 @@ def line_chains(text: str) -> list[list]:
     return [rows[at:at + CHAIN] for at in sorted(starts)]
 
 
-def fit_field(chains: list[np.ndarray], labels: list[int], decay: float = 1e-3) -> LineField:
-    """Fit the field by its log-likelihood; every line of a chain has the chain's label."""
+def mix_stretches(texts: list[np.ndarray], labels: list[np.ndarray]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Cut texts into stretches of up to ``STRETCH`` lines and chain these at random, with their lines' labels."""
+    rng = np.random.default_rng(7)
+    stretches = []
+    for text, known in zip(texts, labels):
+        at = 0
+        while at < len(text):
+            end = at + int(rng.integers(1, STRETCH + 1))
+            stretches.append((text[at:end], known[at:end]))
+            at = end
+    order = rng.permutation(len(stretches))
+    groups = [[stretches[i] for i in order[at:at + CHAIN // STRETCH]] for at in range(0, len(order), CHAIN // STRETCH)]
+    return [np.concatenate([x for x, _ in g]) for g in groups], [np.concatenate([y for _, y in g]) for g in groups]
+
+
+def fit_documents(texts: list[np.ndarray], quality: list[int]) -> LineField:
+    """Fit the field to line figures of texts of which only the quality (1 or 0) is known."""
+    labels = [np.full(len(text), good) for text, good in zip(texts, quality)]
+    first = fit_field(*mix_stretches(texts, labels))
+    for i, (text, good) in enumerate(zip(texts, quality)):
+        found = np.array(decode((text @ np.array(first.weights)).tolist(), first.follows))
+        if (found.mean() >= 0.5) == good:
+            labels[i] = found
+    return fit_field(*mix_stretches(texts, labels))
+
+
+def fit_field(chains: list[np.ndarray], labels: list[np.ndarray], decay: float = 1e-3) -> LineField:
+    """Fit the field to chains of labelled lines by its log-likelihood."""
     width, longest = chains[0].shape[1], max(map(len, chains))
     x, there = np.zeros((longest, len(chains), width)), np.zeros((longest, len(chains)), dtype=bool)
-    for i, chain in enumerate(chains):
-        x[:len(chain), i], there[:len(chain), i] = chain, True
-    y = np.array(labels)
+    y = np.zeros((longest, len(chains)), dtype=int)
+    for i, (chain, known) in enumerate(zip(chains, labels)):
+        x[:len(chain), i], there[:len(chain), i], y[:len(chain), i] = chain, True, known
     lines = there.sum()
     theta = np.zeros(width + 4)
     mean, square = np.zeros_like(theta), np.zeros_like(theta)
-    both = there[1:].sum(axis=0)
+    observed = np.bincount((2 * y[:-1] + y[1:])[there[1:]], minlength=4).reshape(2, 2)
     for step in range(1, STEPS + 1):
         weights, follows = theta[:width], theta[width:].reshape(2, 2)
         score = np.stack([np.zeros(there.shape), x @ weights], axis=2)
@@ -138,8 +170,7 @@ def fit_field(chains: list[np.ndarray], labels: list[int], decay: float = 1e-3)
             moved = np.logaddexp(follows[:, 0] + ahead[:, :1], follows[:, 1] + ahead[:, 1:])
             backward[t - 1] = np.where(there[t][:, None], moved, 0)
         content = np.exp(forward[:, :, 1] + backward[:, :, 1] - total) * there
-        observed = np.diag([both[y == 0].sum(), both[y == 1].sum()])
-        slope = np.concatenate([np.einsum("tn,tnw->w", there * y - content, x), (observed - expected).ravel()]) / lines
+        slope = np.concatenate([np.einsum("tn,tnw->w", y - content, x), (observed - expected).ravel()]) / lines
         slope -= decay * theta
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope * slope
         theta = theta + 0.1 * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
@@ -151,12 +182,13 @@ def train_line_field(docs: DataFrame, quality: DataFrame, id_column: str = "doc_
     """Train on documents of known quality: ``quality`` has an id and a 0/1 column, in this order.
 
     As many documents of either kind are used, at most ``sample`` in all, chosen by a
-    hash of their ids; of each, the figures of its ``line_chains`` come here. None if one kind is missing.
+    hash of their ids. Of their ``line_chains``, at most ``TRAINING_CHAINS``, again chosen by a hash,
+    come here as packed figures. None if one kind is missing.
     """
-    @F.pandas_udf("array<array<array<double>>>")
+    @F.pandas_udf("array<binary>")
     def chains(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.Series([line_chains(t or "") for t in texts])
+            yield pd.Series([[np.array(chain, dtype="<f4").tobytes() for chain in line_chains(t or "")] for t in texts])
 
     with_python(docs)
     known = quality.toDF("known_id", "known").where("known_id is not null").distinct()
@@ -164,11 +196,14 @@ def train_line_field(docs: DataFrame, quality: DataFrame, id_column: str = "doc_
     parts = [known.where(F.col("known") == kind).orderBy(F.xxhash64("known_id", F.lit(5)), "known_id").limit(sample // 2)
              for kind in (0, 1)]
     found = docs.join(F.broadcast(parts[0].unionByName(parts[1])), column(id_column) == F.col("known_id"))
-    rows = found.select("known_id", "known", F.explode(chains(column(text_column))).alias("lines")).toPandas()
-    rows = rows.sort_values("known_id", kind="stable")
+    rows = (found.select("known_id", "known", F.explode(chains(column(text_column))).alias("lines"))
+            .orderBy(F.xxhash64("known_id", "lines"), "known_id", "lines").limit(TRAINING_CHAINS).toPandas())
     if rows["known"].nunique() < 2:
         return None
-    return fit_field([np.array([list(line) for line in lines]) for lines in rows["lines"]], rows["known"].astype(int).tolist())
+    width = len(line_figures(b"a", [b"a"], False))
+    texts = rows.sort_values(["known_id", "lines"]).groupby(["known_id", "known"])["lines"].agg(b"".join).reset_index()
+    return fit_documents([np.frombuffer(lines, dtype="<f4").reshape(-1, width).astype(float) for lines in texts["lines"]],
+                         texts["known"].astype(int).tolist())
 
 
 def word_figures(text: str) -> tuple[int, int, int, int, int]:
