@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from learnlake.llm.common import column, cut_lineage, replace_columns
+from learnlake.operators.joins import broadcast_if_small
 
 MIN_SITES = 10
 # Estimates within this share of the limit are counted exactly; at 2**12 registers
@@ -40,7 +41,8 @@ def widespread_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
         F.min(F.struct("id", "text_hash", "position")).alias("first"))
     spread = cut_lineage(spread.where(F.col("sites") >= min_sites * (1 - MARGIN)))
     near = spread.where(F.col("sites") < min_sites * (1 + MARGIN))
-    exact = (lines.join(near.select("line"), "line", "left_semi").select("line", "site").distinct()
+    # Where the lines near the limit fit a broadcast, each task reduces a common one to its sites before the shuffle.
+    exact = (lines.join(broadcast_if_small(near.select("line")), "line", "left_semi").select("line", "site").distinct()
              .groupBy("line").agg(F.count("site").alias("exact_sites")))
     return (spread.join(exact, "line", "left")
             .where(F.coalesce("exact_sites", "sites") >= min_sites).select("line", "first"))
