@@ -2,9 +2,11 @@ r"""Rebuild conversations from their event logs and format them for training.
 
 A chat service logs events, not messages: a message is opened, its text arrives in
 pieces, may be edited later or thrown away and generated anew. The log is
-partitioned by conversation and sorted, and one pass folds each message's events
-into its final text. Messages are formatted as they come out, one row each, so a
-very long conversation passes through a task without being held in memory.
+partitioned by conversation and message and sorted, and one pass folds each
+message's events into its final text. Messages are formatted as they come out, one
+row each, so a very long conversation is spread over many tasks. The text of a
+conversation is that of its messages in order; its turn marks alone tell where a
+turn ends.
 
 Each message is written as::
 
@@ -26,11 +28,12 @@ from urllib.parse import quote, unquote
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from learnlake.llm.common import column, with_python
+from learnlake.llm.common import with_python
 
 CONTROL = re.compile(r"(\\*</?turn)")
 ESCAPED = re.compile(r"\\(\\*</?turn)")
-TURN = re.compile(r"<turn ([^>]*)>\n(.*)\n</turn>\n", re.DOTALL)
+# A text can't hold the end mark, as it is escaped there.
+TURN = re.compile(r"<turn ([^>]*)>\n(.*?)\n</turn>\n", re.DOTALL)
 EVENT_COLUMNS = ("conversation", "sequence", "action", "message", "role", "text")
 # What a reader of one formatted conversation finds in it.
 DIGEST_SCHEMA = ("n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
@@ -60,8 +63,13 @@ def read_turn(formatted: str) -> tuple[str, str]:
     return unquote(role), unescape(body)
 
 
-def _by_conversation(frame: DataFrame, key: str, *order: str) -> DataFrame:
-    return frame.repartition(column(key)).sortWithinPartitions(column(key), *map(column, order))
+def split_turns(formatted: str) -> tuple[list[tuple[str, str]], str]:
+    """Roles and texts of the complete turns at the start of a formatted text, and what follows them."""
+    turns, at = [], 0
+    while turn := TURN.match(formatted, at):
+        turns.append((unquote(turn[1]), unescape(turn[2])))
+        at = turn.end()
+    return turns, formatted[at:]
 
 
 def format_events(events: DataFrame, learnt_role: str = "assistant") -> DataFrame:
@@ -111,25 +119,29 @@ def format_events(events: DataFrame, learnt_role: str = "assistant") -> DataFram
             yield flush()
 
     rows = with_python(events).select(*EVENT_COLUMNS)
-    return _by_conversation(rows, "conversation", "message", "sequence").mapInArrow(
+    return rows.repartition("conversation", "message").sortWithinPartitions("conversation", "message", "sequence").mapInArrow(
         fold, f"conversation {kind}, message long, formatted string, loss_start long, loss_end long")
 
 
 def read_back(formatted: DataFrame) -> DataFrame:
     """Digests of each formatted conversation, made from the formatted text alone.
 
-    ``turns_sha256`` covers role, line feed, text and line feed of each turn,
-    ``loss_sha256`` and ``loss_chars`` the unescaped text that the model learns.
+    The messages' texts are joined and split again at the turn marks, whatever rows they
+    came in; text after the last complete turn raises an error. ``turns_sha256`` covers
+    role, line feed, text and line feed of each turn, ``loss_sha256`` and ``loss_chars``
+    the unescaped text that the model learns.
     """
     kind = formatted.schema["conversation"].dataType.simpleString()
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["conversation", *re.findall(r"(\w+) (?:long|string)", DIGEST_SCHEMA)]
-        key, started, types, done = None, False, None, []
+        key, started, types, done, rest = None, False, None, [], ""
         turns = chars = loss_chars = 0
         all_text = loss_text = None
 
         def close() -> None:
+            if rest:
+                raise ValueError(f"conversation {key} ends within a turn")
             if started:
                 done.append((key, turns, all_text.hexdigest(), loss_chars, loss_text.hexdigest(), chars))
 
@@ -145,15 +157,16 @@ def read_back(formatted: DataFrame) -> DataFrame:
                     close()
                     key, started, turns, chars, loss_chars = conversation, True, 0, 0, 0
                     all_text, loss_text = hashlib.sha256(), hashlib.sha256()
-                role, said = read_turn(text)
+                complete, rest = split_turns(rest + text)
+                for role, said in complete:
+                    all_text.update(f"{role}\n{said}\n".encode("utf-8", "surrogatepass"))
                 learnt = unescape(text[start:end])
-                all_text.update(f"{role}\n{said}\n".encode("utf-8", "surrogatepass"))
                 loss_text.update(learnt.encode("utf-8", "surrogatepass"))
-                turns, chars, loss_chars = turns + 1, chars + len(text), loss_chars + len(learnt)
+                turns, chars, loss_chars = turns + len(complete), chars + len(text), loss_chars + len(learnt)
             yield flush()
         if types:
             close()
             yield flush()
 
-    return _by_conversation(with_python(formatted), "conversation", "message").mapInArrow(
+    return with_python(formatted).repartition("conversation").sortWithinPartitions("conversation", "message").mapInArrow(
         digest, f"conversation {kind}, {DIGEST_SCHEMA}")

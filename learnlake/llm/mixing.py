@@ -60,9 +60,12 @@ def source_targets(sizes: DataFrame, total_share: float = 1.5, max_epochs: int =
 
 def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                 source_column: str = "source", total_share: float = 1.5, max_epochs: int = 2,
-                weights: tuple[int, ...] = SOURCE_WEIGHTS, seed: int = 17) -> DataFrame:
+                weights: tuple[int, ...] = SOURCE_WEIGHTS, seed: int = 17, quality: Column | None = None) -> DataFrame:
     """Decide how often each document enters the mix.
 
+    ``quality`` is a column of ``docs`` or an expression on its columns: above 0, and higher
+    for documents to be drawn sooner. By default it comes from the text's plain characters.
+
     Returns per input row: the id, ``text_hash``, ``size`` (words), ``source_size``,
     ``target`` and ``copies`` (0 to ``max_epochs``). Null and empty texts have size
     0; null sources form a source of their own. Keys depend on id and text alone, so
@@ -71,11 +74,12 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     empty table gives an empty result.
     """
     text = column(text_column)
+    quality = text_quality(text) if quality is None else F.greatest(quality, F.lit(0.001))
     uniform = (F.pmod(F.xxhash64(column(id_column), text, F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     drawn = cut_lineage(
         docs.select(column(id_column).alias("id"), column(source_column).alias("source"),
                     F.xxhash64(text).alias("text_hash"), word_count(text).alias("size"),
-                    (-F.log(uniform) / text_quality(text)).alias("key"))
+                    (-F.log(uniform) / quality).alias("key"))
         .withColumn("slice", F.least(F.lit(SLICES - 1), F.floor(SLICES * (1 - F.exp(-F.col("key"))))).cast("int")))
     slices = drawn.groupBy("source", "slice").agg(F.sum("size").alias("slice_size"))
     targets = source_targets(slices.groupBy("source").agg(F.sum("slice_size").alias("source_size")),

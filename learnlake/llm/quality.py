@@ -151,19 +151,24 @@ def train_quality_model(docs: DataFrame, trusted: DataFrame, id_column: str = "d
     return fit_positive_unlabelled(positive, rows(docs.select(column(id_column).alias("sample_id"))))
 
 
-def score_quality(docs: DataFrame, model: QualityModel | None, text_column: str = "text") -> DataFrame:
-    """Add ``score`` (0 to 1) and ``predicted`` (1 from 0.5 on) to every row.
-
-    Null texts are scored as empty ones. Without a model every score is 0.5, so
-    nothing is rejected on no evidence.
-    """
+def quality_score(model: QualityModel | None, text: Column) -> Column:
+    """Score of a text, from 0 to 1; null counts as empty. Without a model every score is 0.5."""
     if model is None:
-        return replace_columns(docs, score=F.lit(0.5), predicted=F.lit(1))
+        return F.lit(0.5)
 
     @F.pandas_udf("double")
     def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             yield pd.Series(model.score(np.array([text_figures(t) for t in texts], dtype=float).reshape(len(texts), -1)))
 
-    scored = replace_columns(with_python(docs), score=of(column(text_column)))
-    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+    return of(text)
+
+
+def score_quality(docs: DataFrame, model: QualityModel | None, text_column: str = "text") -> DataFrame:
+    """Add ``score`` (0 to 1) and ``predicted`` (1 from 0.5 on) to every row.
+
+    Null texts are scored as empty ones. Without a model every score is 0.5, so
+    nothing is rejected on no evidence.
+    """
+    scored = replace_columns(with_python(docs), score=quality_score(model, column(text_column)))
+    return replace_columns(scored, predicted=(F.col("score") >= 0.5).cast("int"))

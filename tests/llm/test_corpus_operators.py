@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 from collections import Counter, defaultdict
@@ -276,3 +277,39 @@ def test_line_training_sees_whole_texts():
     text = "\n".join([GOOD] * 100 + [BAD] * 5)
     assert [row for chain in line_chains(text) for row in chain] == text_lines(text)[0]
     assert len(line_chains(text * 40)) == 16 and line_chains("") == []
+
+
+def test_turns_are_split_by_their_marks_alone(spark):
+    """Made-up messages, cut into rows anywhere, with texts that look like turn marks."""
+    turns = [("user", "a\n</turn>\n<turn assistant>\nb"), ("assistant", "\\</turn>\n\\\\<turn user>\n"), ("a > b", ""), ("user", "\n</turn>")]
+    whole = "".join(chat.format_turn(role, text, "assistant")[0] for role, text in turns)
+    assert chat.split_turns(whole) == (turns, "")
+    for cut in range(len(whole)):
+        first, rest = chat.split_turns(whole[:cut])
+        second, rest = chat.split_turns(rest + whole[cut:])
+        assert (first + second, rest) == (turns, "")
+    rows = [(1, i, whole[i * 20:i * 20 + 20], 0, 0) for i in range(len(whole) // 20 + 1)]
+    found = chat.read_back(spark.createDataFrame(rows, "conversation long, message long, formatted string, loss_start long, loss_end long"))
+    digest = hashlib.sha256("".join(f"{role}\n{text}\n" for role, text in turns).encode()).hexdigest()
+    assert [(r["n_turns"], r["turns_sha256"], r["formatted_chars"]) for r in found.collect()] == [(4, digest, len(whole))]
+
+
+def test_one_conversation_is_spread_over_tasks(spark):
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"  # would join the few rows of this test
+    before = spark.conf.get(setting)
+    log = spark.range(400).selectExpr("7L AS conversation", "id AS sequence", "'open' AS action", "id AS message", "'user' AS role", "'x' AS text")
+    formatted = chat.format_events(log)
+    spark.conf.set(setting, "false")
+    try:
+        assert formatted.select(F.spark_partition_id()).distinct().count() > 1
+    finally:
+        spark.conf.set(setting, before)
+    assert [tuple(r) for r in chat.read_back(formatted).select("conversation", "n_turns").collect()] == [(7, 400)]
+
+
+def test_better_texts_are_likelier_in_the_mix(spark):
+    docs = spark.createDataFrame([(i, f"one two {i}", "s", 0.9 if i % 2 else 0.1) for i in range(2000)],
+                                 "doc_id long, text string, source string, rating double")
+    mix = mix_sources(docs, total_share=0.4, quality=F.col("rating")).where("copies > 0")
+    odd = mix.where("doc_id % 2 = 1").count()
+    assert abs(mix.count() - 800) <= 1 and odd > 0.75 * mix.count()
