@@ -9,23 +9,27 @@ stores what each step returns in the session's shared checkpoint folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from learnlake.llm.boilerplate import remove_widespread_lines
 from learnlake.llm.common import read_table
 from learnlake.llm.jobs import tokenizer_file
 from learnlake.llm.mixing import repeat_documents
 from learnlake.llm.packing import pack_pieces
-from learnlake.llm.quality import score_quality, train_quality_model
+from learnlake.llm.quality import QualityModel, quality_score, score_quality, train_quality_model
 from learnlake.llm.simhash import keep_one_per_group
 from learnlake.llm.tokens import token_pieces
 from learnlake.session import scratch_path
 
 
+def quality_model(spark: SparkSession, docs: DataFrame, root: str) -> QualityModel | None:
+    """The quality classifier, learnt from the documents that the labels call good."""
+    return train_quality_model(docs, read_table(spark, root, "labels").where("quality = 1").select("doc_id"))
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
-    good = read_table(spark, root, "labels").where("quality = 1").select("doc_id")
-    model = train_quality_model(docs, good)
-    return score_quality(docs, model).where("predicted = 1").select(*docs.columns)
+    return score_quality(docs, quality_model(spark, docs, root)).where("predicted = 1").select(*docs.columns)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -39,8 +43,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources reach their target weights."""
-    return repeat_documents(docs)
+    """Repeat or leave out documents so that the sources reach their target weights; better texts are likelier.
+
+    The classifier learns from all stored documents again, as those that it let pass hardly differ.
+    """
+    model = quality_model(spark, read_table(spark, root, "documents"), root)
+    return repeat_documents(docs, quality=quality_score(model, F.col("text")))
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
