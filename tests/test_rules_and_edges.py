@@ -12,9 +12,12 @@ from learnlake.operators import flatten, quality
 from learnlake.operators.activity import fold_case
 from learnlake.operators.assessment import grade_distribution
 from learnlake.operators.consent import consent_impact
+from learnlake.operators.tables import PublishedTables
 from learnlake.plans.analysis import run_analysis
 from learnlake.plans.compile import quiz_summaries, upsert_exports
+from learnlake.sources.catalogs import CATALOG_COLUMNS
 from learnlake.sources.exports import GRADEBOOK_SCHEMA, ROSTER_SCHEMA, current_exports
+from learnlake.sources.inputs import RawInputs
 
 ID = "0b0e2c52-7c55-4b5c-9c7c-0c2b0d9f1a11"
 
@@ -109,3 +112,29 @@ def test_a_path_that_arrives_twice_counts_once(spark, scratch):
     rosters = spark.createDataFrame([("u/1.json", []), ("u/again/1.json", []), ("u/again/1.json", [])], ROSTER_SCHEMA)
     merged = upsert_exports(spark, None, rosters, f"{scratch}/snapshot").collect()
     assert [(r["course_id"], r["source_path"], r["paths"]) for r in merged] == [(1, "u/again/1.json", ["u/1.json", "u/again/1.json"])]
+
+
+def test_quiz_answers_are_never_broadcast(spark, scratch):
+    """A small gradebook file with 40,000 answers of one made-up attempt."""
+    attempt = {"id": 5, "quiz": 2, "userid": 3, "attempt": 1}
+    summary = {**attempt, "timestart": 1, "timefinish": 2, "sumgrades": 1.0}
+    book = {"source_path": "g/1.json", "quizzes": [{"id": 2, "name": "Quiz", "sumgrades": 1.0, "course": 1}],
+            "usergrades": [{"userid": 3, "gradeitems": [{"itemname": "Quiz", "percentageformatted": "1 %", "gradedatesubmitted": 2}]}],
+            "attempts": {"3": {"2": {"summaries": [summary], "details": {"5": {
+                "attempt": attempt, "questions": [{"slot": 1, "answer": ["yes"] * 40_000}]}}}}}}
+    roster = {"source_path": "u/1.json", "users": [{"id": 3, "uuid": ID, "email": "e", "roles": [], "enrolledcourses": []}]}
+    spark.createDataFrame([book], GRADEBOOK_SCHEMA).write.parquet(f"{scratch}/books")
+    catalogs = {"quiz_slots": [("Quiz", 1, "q")], "answer_choices": [(1, "q", "yes", 1.0, ""), (2, "q", "no", 0.0, "")]}
+    inputs = RawInputs(spark.read.schema(GRADEBOOK_SCHEMA).parquet(f"{scratch}/books"), spark.createDataFrame([roster], ROSTER_SCHEMA), **{
+        name: spark.createDataFrame(catalogs.get(name, []), ", ".join(f"{c} {t}" for c, t in columns))
+        for name, columns in CATALOG_COLUMNS.items()}, content_loaded=None, input_submitted=None, problem_attempted=None)
+    responses = PublishedTables(inputs).quiz_attempt_multichoice_responses()
+    assert [tuple(r) for r in responses.distinct().collect()] == [(0, 1, "q", 0)] and responses.count() == 40_000
+    inside = None
+    for line in responses._jdf.queryExecution().executedPlan().toString().splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        if inside is not None and depth <= inside:
+            inside = None
+        if inside is None and "BroadcastExchange" in line:
+            inside = depth
+        assert inside is None or "Generate explode(q" not in line
