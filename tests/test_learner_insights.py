@@ -16,6 +16,7 @@ from learnlake.operators.capacity import peak_open_attempts
 from learnlake.operators.centrality import central_pages
 from learnlake.operators.copying import copied_answers
 from learnlake.operators.durations import add_days, calendar_periods, period_durations, read_days
+from learnlake.operators.learning import correctness_predictions
 from learnlake.operators.paths import frequent_paths, weekly_sequences
 from learnlake.operators.retention import dropout_curves
 
@@ -187,3 +188,23 @@ def test_frequent_paths_match_all_subsequences(spark):
     assert max(map(len, expected)) >= 3
     rows = found.collect()
     assert len(rows) == len(expected) and {tuple(r["pages"]): r["learners"] for r in rows} == expected
+
+
+def read_counted(spark, rows, schema):
+    """The rows as a table, with a counter of how often one is read."""
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        reads.add(1)
+        return row
+
+    return spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(counted), schema), reads
+
+
+def test_page_loads_are_read_once_to_fit_and_predict(spark):
+    attempts = [(f"u{i}", 1, f"i{i}{n}", (n + 1) * 86_400_000, "p", (i + n) % 3 > 0, n) for i in range(20) for n in range(3)]
+    attempts = spark.createDataFrame(attempts, "user_uuid string, course_id long, impression_id string, timestamp long, "
+                                               "pset_problem_content_id string, correct boolean, attempt long")
+    loads, reads = read_counted(spark, [(f"u{i}", 1, 5) for i in range(20)], "user_uuid string, course_id long, timestamp long")
+    assert correctness_predictions(attempts, loads).where("p_correct between 0 and 1").count() == 60
+    assert reads.value == 20
