@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from learnlake.functions.columns import utc_week_start
+from learnlake.operators.joins import broadcast_if_small
 from learnlake.session import checkpoint_root
 
 
@@ -32,15 +33,18 @@ def frequent_paths(sequences: DataFrame, min_learners: int = 5, min_percent: int
     Enough are at least ``min_learners`` and ``min_percent`` of all learners.
 
     Each turn makes the frequent paths one page longer. For every path only the rest of each
-    sequence behind its earliest match is kept, since a longer path must go on there.
+    sequence behind its earliest match is kept, since a longer path must go on there. These
+    rests are many and long, the frequent paths few, so it is the paths that move to the rests.
     """
     checkpoint_root(sequences.sparkSession)
+    # Stored once, as the count and the first turn read the sequences several times.
+    sequences = sequences.checkpoint(eager=True)
     learners = sequences.agg(F.count_distinct("user_uuid")).first()[0]
     enough = (F.col("learners") >= min_learners) & (100 * F.col("learners") >= min_percent * learners)
     rests = sequences.select("user_uuid", F.array().cast("array<string>").alias("path"), F.col("pages").alias("rest"))
     found = []
     while True:
-        steps = rests.where(F.size("rest") > 0).select("user_uuid", "path", "rest", F.explode(F.array_distinct("rest")).alias("page"))
+        steps = rests.select("user_uuid", "path", "rest", F.explode(F.array_distinct("rest")).alias("page"))
         # Distinct learners are counted after partial aggregation, so a path that all follow isn't gathered.
         longer = (steps.groupBy("path", "page").agg(F.count_distinct("user_uuid").alias("learners")).where(enough)
                   .checkpoint(eager=True))
@@ -48,8 +52,8 @@ def frequent_paths(sequences: DataFrame, min_learners: int = 5, min_percent: int
             break
         found.append(longer.select(F.concat("path", F.array("page")).alias("pages"), "learners"))
         behind = F.slice("rest", F.array_position("rest", F.col("page")).cast("int") + 1, F.size("rest"))
-        rests = (steps.join(longer.select("path", "page"), ["path", "page"])
-                 .select("user_uuid", F.concat("path", F.array("page")).alias("path"), behind.alias("rest")).distinct()
-                 .checkpoint(eager=True))
+        rests = (steps.join(broadcast_if_small(longer.select("path", "page")), ["path", "page"])
+                 .select("user_uuid", F.concat("path", F.array("page")).alias("path"), behind.alias("rest"))
+                 .where(F.size("rest") > 0).checkpoint(eager=True))
     empty = sequences.sparkSession.createDataFrame([], "pages array<string>, learners bigint")
     return reduce(DataFrame.unionByName, found[1:], empty)

@@ -201,6 +201,12 @@ def read_counted(spark, rows, schema):
     return spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(counted), schema), reads
 
 
+def test_sequences_of_pages_are_read_once(spark):
+    sequences, reads = read_counted(spark, [(f"u{i}", ["a", "b", "c"]) for i in range(6)], "user_uuid string, pages array<string>")
+    assert {tuple(r["pages"]) for r in frequent_paths(sequences).collect()} == {("a", "b"), ("a", "c"), ("b", "c"), ("a", "b", "c")}
+    assert reads.value == 6
+
+
 def test_page_loads_are_read_once_to_fit_and_predict(spark):
     attempts = [(f"u{i}", 1, f"i{i}{n}", (n + 1) * 86_400_000, "p", (i + n) % 3 > 0, n) for i in range(20) for n in range(3)]
     attempts = spark.createDataFrame(attempts, "user_uuid string, course_id long, impression_id string, timestamp long, "
