@@ -14,10 +14,10 @@ indexed under
 How many segments of either kind a band gets follows from a cost estimate: entries in
 the index against chance meetings, which grow with the number of sets in the band.
 
-Sets that meet are compared exactly. Equal sets are merged first. In a large group of
-near copies nearly all pairs meet, so each round compares a set with one partner only,
-and what is linked already isn't compared again. The last round compares all
-pairs that still lie in different groups.
+Sets that meet are compared exactly. Equal sets are merged first. Each set is compared
+with one partner, then with all others it meets that lie in different groups. In a
+large group of near copies nearly all pairs meet. There, sets are compared with one
+in their middle, and two that aren't both similar to it only if they share changes to it.
 """
 
 from __future__ import annotations
@@ -41,8 +41,10 @@ PERCENT = 80
 COMPARISON = 20
 # Numbers of 64 bits that sum up a set, to reject most pairs without reading the sets.
 MARKS = 8
-# The last round starts once the keys' sets are few enough to be paired out: this many pairs per entry.
-PAIRS_PER_ENTRY = 256
+# Sets that share a key are paired out up to this many; more are compared through a set in their middle.
+CROWD = 64
+# Most of these middle sets that are broadcast.
+CENTRES = 10_000
 
 
 def spread(values: np.ndarray) -> np.ndarray:
@@ -222,32 +224,89 @@ def _regrouped(meetings: DataFrame, links: DataFrame) -> DataFrame:
                        .where("low != high").select("key", "set", "size", "group"))
 
 
+def _changes(of_set: Column, of_centre: Column) -> Column:
+    """Shingles that only one of two stored sets has; those that the centre lacks come first."""
+    @F.pandas_udf("array<long>")
+    def of(some: pd.Series, centres: pd.Series) -> pd.Series:
+        pairs = [(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)) for a, b in zip(some, centres)]
+        return pd.Series([np.concatenate([np.setdiff1d(a, b, True), np.setdiff1d(b, a, True)]).view(np.int64)
+                          for a, b in pairs])
+    return of(of_set, of_centre)
+
+
+def _crowd_links(crowded: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect the similar sets of crowded keys; ``crowded`` is (key, set, n) with n sets per key.
+
+    Each key's sets are described by their changes against one set, the centre. With
+    ``excess`` = (100 + percent) * changes - (100 - percent) * size, two sets are similar
+    if their excesses add up to 2 * (100 + percent) * common changes or less. No excess is
+    below the centre's. So sets without common changes are similar only if both are similar
+    to the centre, and all others meet at a common change:
+
+    - A set that adds more shingles than it may lack of a similar set, ``lead`` of them, is
+      indexed under that many additions. Any similar set has one of these.
+    - Others are indexed under their changes but for the last ``spare`` ones, as they have more
+      than that in common with a similar set that isn't similar to the centre. That set is
+      looked up by its changes but for the last ``idle`` ones, for the same reason. All sets
+      list their changes in one order, so two that share enough meet in what is left.
+    """
+    weights = crowded.groupBy("set").agg(F.sum("n").alias("weight"))
+    centres = (crowded.join(weights, "set").groupBy("key")
+               .agg(F.max_by("set", F.struct("weight", "set")).alias("centre")))
+    around = crowded.join(centres, "key").select("centre", "set").where("centre != set").distinct()
+    of_centres = (sets.join(centres.select(F.col("centre").alias("set")).distinct(), "set", "left_semi")
+                  .select(F.col("set").alias("centre"), F.col("shingles").alias("middle")))
+    both, apart = 100 + percent, 100 - percent
+    size, middle_size = [(F.octet_length(c) / 8).cast("long") for c in ("shingles", "middle")]
+    folded = [F.get("marks", F.lit(i)).bitwiseXOR(F.get("marks", F.lit(i + MARKS // 2))).alias(f"m{i}")
+              for i in range(MARKS // 2)]
+    described = (around.join(sets, "set").join(broadcast_if_small(of_centres, CENTRES), "centre")
+                 .select("centre", "set", size.alias("size"), middle_size.alias("middle_size"), *folded,
+                         _changes(F.col("shingles"), F.col("middle")).alias("changes"))
+                 .withColumn("n", F.size("changes"))
+                 .withColumn("excess", both * F.col("n") - apart * F.col("size"))
+                 .withColumn("added", ((F.col("n") + F.col("size") - F.col("middle_size")) / 2).cast("int"))
+                 .withColumn("lead", (F.floor(apart * F.col("size") / 100) + 1).cast("int"))
+                 .withColumn("spare", F.floor((F.col("excess") + apart * F.col("middle_size")) / (2 * both)).cast("int"))
+                 .withColumn("idle", F.greatest(F.lit(0), F.floor(
+                     (F.col("excess") - apart * F.floor(100 * F.col("size") / percent) - 1) / both)).cast("int")))
+    described = cut_lineage(described)
+    far, leads = F.col("excess") > apart * F.col("middle_size"), F.col("added") >= F.col("lead")
+    near = described.where(~far).select(F.col("set").alias("a"), F.col("centre").alias("b"))
+
+    def under(rows: DataFrame, count: Column, role: str, added: bool) -> DataFrame:
+        figures = F.struct("set", "size", *[f"m{i}" for i in range(MARKS // 2)]).alias(role)
+        return rows.select("centre", F.lit(added).alias("added"), figures,
+                           F.explode(F.slice("changes", F.lit(1), F.greatest(count, F.lit(0)))).alias("change"))
+
+    indexed = (under(described.where(leads), F.col("lead"), "y", True)
+               .unionByName(under(described.where(~leads), F.col("n") - F.col("spare"), "y", False)))
+    sought = (under(described, F.col("added"), "x", True)
+              .unionByName(under(described.where(~leads & far), F.col("n") - F.col("idle"), "x", False)))
+    differing = sum(F.bit_count(F.col(f"x.m{i}").bitwiseXOR(F.col(f"y.m{i}"))) for i in range(MARKS // 2))
+    pairs = (sought.join(indexed, ["centre", "added", "change"])
+             .where((F.col("x.set") != F.col("y.set"))
+                    & (100 * F.least("x.size", "y.size") >= percent * F.greatest("x.size", "y.size"))
+                    & (differing * both <= (F.col("x.size") + F.col("y.size")) * apart))
+             .select(F.least("x.set", "y.set").alias("a"), F.greatest("x.set", "y.set").alias("b")).distinct())
+    marks = sets.select("set", F.struct((F.octet_length("shingles") / 8).alias("size"), "marks").alias("of"))
+    likely = (pairs.join(marks.select(F.col("set").alias("a"), F.col("of").alias("x")), "a")
+              .join(marks.select(F.col("set").alias("b"), F.col("of").alias("y")), "b")
+              .where(_may_be_similar(percent)).select("a", "b"))
+    return near.unionByName(_similar(likely, sets, percent))
+
+
 def set_links(meetings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect all similar sets, directly or through others.
 
     ``meetings`` is (key, set, size, low): the sets that share an index key, and the smallest of them.
     """
-    pairs = _best_partner(meetings.where("set != low").select("set", F.col("low").alias("partner")))
-    links = found = cut_lineage(_similar(pairs, sets, percent))
-    grouped = meetings.select("key", "set", "size", F.col("set").alias("group"))
-    turn = 0
-    while True:
-        grouped = _regrouped(grouped, found)
-        members = grouped.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
-        work = members.agg(F.sum(F.col("n") * (F.col("n") - 1) / 2).alias("pairs"), F.sum("n").alias("rows")).first()
-        if (work["pairs"] or 0) <= PAIRS_PER_ENTRY * (work["rows"] or 0):
-            break
-        turn += 1
-        marked = grouped.join(sets.select("set", "marks"), "set")
-        centres = marked.groupBy("key").agg(F.min_by(
-            F.struct("set", "group", "size", "marks"), F.xxhash64("set", F.lit(turn))).alias("y"))
-        offers = (marked.select("key", F.struct("set", "group", "size", "marks").alias("x")).join(centres, "key")
-                  .where("x.group != y.group").where(_may_be_similar(percent))
-                  .select("x.set", F.col("y.set").alias("partner")))
-        found = cut_lineage(_similar(_best_partner(offers), sets, percent))
-        if found.isEmpty():
-            break
-        links = links.unionByName(found)
+    counted = meetings.join(meetings.groupBy("key").agg(F.count(F.lit(1)).alias("n")), "key")
+    few = counted.where(F.col("n") <= CROWD)
+    pairs = _best_partner(few.where("set != low").select("set", F.col("low").alias("partner")))
+    links = cut_lineage(_similar(pairs, sets, percent)
+                        .unionByName(_crowd_links(counted.where(F.col("n") > CROWD), sets, percent)))
+    grouped = _regrouped(few.select("key", "set", "size", F.col("set").alias("group")), links)
     marked = grouped.join(sets.select("set", "marks"), "set")
     rest = (marked.alias("x").join(marked.alias("y"), F.col("x.key") == F.col("y.key"))
             .where("x.group < y.group").where(_may_be_similar(percent))

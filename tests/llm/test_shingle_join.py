@@ -7,7 +7,9 @@ import random
 import numpy as np
 import pytest
 
-from learnlake.llm.shingle_join import allocate, band_of, index_entries, shingle_groups
+from learnlake.llm import shingle_join
+from learnlake.llm.common import cut_lineage
+from learnlake.llm.shingle_join import allocate, band_of, index_entries, parities, shingle_groups
 
 
 def words_of(text: str | None) -> list[str]:
@@ -53,6 +55,49 @@ def test_groups_match_all_pairs(spark):
     assert {tuple(row) for row in found} == {(i, len(plain_set(t)), expected[i]) for i, t in texts.items()}
 
 
+def crowd(copies: int, edits: int) -> dict[int, str]:
+    """Made-up copies of one text with words replaced; some of them keep the changes of an earlier copy."""
+    rng = random.Random(3)
+    made = [[f"w{i}" for i in range(150)]]
+    for i in range(1, copies):
+        words = list(made[rng.randrange(i)] if i % 3 == 0 else made[0])
+        for at in rng.sample(range(150), rng.randrange(1, edits)):
+            words[at] = f"new{rng.randrange(10**6)}"
+        made.append(words)
+    rng.shuffle(made)
+    return {i: " ".join(words) for i, words in enumerate(made)}
+
+
+def test_crowd_of_near_copies(spark):
+    """Copies that are similar to the common text, to each other only, or to none."""
+    texts = crowd(240, 12)
+    found = shingle_groups(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    expected = smallest_reachable(texts)
+    assert 20 < len(set(expected.values())) < 200
+    assert {(row["doc_id"], row["component_id"]) for row in found} == set(expected.items())
+
+
+def test_large_crowd_takes_no_more_rounds(spark, monkeypatch):
+    """The sets of one key are compared in as many stored steps, however many there are."""
+    steps = []
+    monkeypatch.setattr(shingle_join, "cut_lineage", lambda frame: steps.append(frame.columns) or cut_lineage(frame))
+    rng = np.random.default_rng(4)
+    taken = []
+    for copies in (20, 900):
+        rows = []
+        for i in range(copies):
+            shingles = np.arange(1, 101, dtype=np.uint64)
+            changed = rng.choice(100, rng.integers(1, 20), replace=False)
+            shingles[changed] = rng.integers(101, 2**63, len(changed), dtype=np.uint64)
+            shingles.sort()
+            rows.append((i, shingles.tobytes(), parities(shingles).tolist()))
+        sets = spark.createDataFrame(rows, "set long, shingles binary, marks array<long>").cache()
+        steps.clear()
+        shingle_join.set_links(sets.selectExpr("1L as key", "set", "100L as size", "0L as low"), sets, 80).count()
+        taken.append(len(steps))
+    assert taken[0] == taken[1]
+
+
 @pytest.mark.parametrize("population", [10, 10**5, 10**9])
 def test_similar_sets_share_an_entry(population):
     """At the limit of the similarity, whatever the plan: sizes differ, and so do single shingles."""
